@@ -66,12 +66,20 @@ def feature_table(
     return with_gender_indicators(with_members).select(*TABLE_COLUMNS)
 
 
-def subscriber_feature_rows(members: DataFrame, payments: DataFrame, logs: DataFrame) -> DataFrame:
-    """Feature columns for every member record, labelled or not, for scoring."""
-    base = members.select("msno", age_cleaned().alias("age_cleaned"), gender_cleaned().alias("gender_cleaned"))
+def subscriber_feature_rows(
+    members: DataFrame, payments: DataFrame, logs: DataFrame, carry: list[str] | None = None
+) -> DataFrame:
+    """Feature columns for every member record, labelled or not, for scoring.
+
+    ``carry`` names member columns (such as ``city``) to keep beside the features.
+    """
+    carry = list(carry or [])
+    base = members.select(
+        "msno", *carry, age_cleaned().alias("age_cleaned"), gender_cleaned().alias("gender_cleaned")
+    )
     joined = attach(attach(base, transaction_features(payments)), usage_features(logs))
     return with_gender_indicators(joined).select(
-        "msno", *PAYMENT_COLUMNS, *USAGE_COLUMNS, *MEMBER_COLUMNS
+        "msno", *carry, *PAYMENT_COLUMNS, *USAGE_COLUMNS, *MEMBER_COLUMNS
     )
 
 

@@ -9,11 +9,15 @@ de-duplicate on the id, while answering keeps one output row per log row.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.requests import REQUEST_FIELDS, validate_requests
-from churnlens.sources.tables import read_source
+from churnlens.operators.scoring import reply_text, score_features, score_with_status
+from churnlens.plans.features import feature_job, subscriber_feature_rows
+from churnlens.sources.models import load_run_model
+from churnlens.sources.tables import read_source, read_sources, write_table
 
 VALIDATION_COLUMNS = ["request_id", *REQUEST_FIELDS, "status", "errors"]
 
@@ -77,3 +81,84 @@ def request_status_by_hour_of(requests: DataFrame) -> DataFrame:
     return v.groupBy(hour_start().alias("hour_start"), "status").agg(
         F.count_distinct("request_id").alias("requests")
     )
+
+
+# --- answering requests and scoring subscribers -----------------------------
+
+
+def answer_requests(model: PipelineModel, requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One answer per request row: status, churn class for 'ok' rows, and the JSON reply.
+
+    Each answer depends only on its own row, so the job works the same on a
+    batch or a stream and on any partitioning.  ``keep`` names request
+    columns to carry (default: ``request_id``).
+    """
+    keep = list(keep or ["request_id"])
+    v = validated_requests(requests, keep=keep).select(*keep, *REQUEST_FIELDS, "status")
+    scored = score_with_status(model, v, "status")
+    return scored.select(*keep, "status", "churn_prediction", reply_text().alias("reply"))
+
+
+def request_scoring_batch(
+    spark: SparkSession,
+    base: str,
+    runs_path: str,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Answer every logged request with the model of one chosen run.
+
+    The model is loaded once for the job.  With ``output``, the answers are
+    also stored as a Parquet table (replacing earlier output) and read back.
+    """
+    model = load_run_model(spark, runs_path, run_id)
+    answers = answer_requests(model, read_source(spark, base, "score_requests"))
+    if output is None:
+        return answers
+    write_table(answers, output)
+    return spark.read.parquet(output)
+
+
+def feature_table_predictions_of(model: PipelineModel, features: DataFrame) -> DataFrame:
+    return score_features(model, features).select("msno", "status", "churn_prediction")
+
+
+def feature_table_predictions(
+    spark: SparkSession, base: str, runs_path: str, run_id: str | None = None
+) -> DataFrame:
+    """Every feature row scored by a stored model; incomplete rows are marked, not dropped."""
+    model = load_run_model(spark, runs_path, run_id)
+    return feature_table_predictions_of(model, feature_job(spark, base))
+
+
+def subscriber_churn_scores_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return score_features(model, rows).select("msno", "status", "churn_probability", "churn_prediction")
+
+
+def subscriber_churn_scores(
+    spark: SparkSession, base: str, runs_path: str, run_id: str | None = None
+) -> DataFrame:
+    """Churn probability and class for every member record, labelled or not."""
+    model = load_run_model(spark, runs_path, run_id)
+    s = read_sources(spark, base, ["members", "payment_transactions", "user_logs"])
+    rows = subscriber_feature_rows(s["members"], s["payment_transactions"], s["user_logs"])
+    return subscriber_churn_scores_of(model, rows)
+
+
+def predicted_churn_by_city(
+    spark: SparkSession, base: str, runs_path: str, run_id: str | None = None
+) -> DataFrame:
+    """Scored and predicted churners per member city, from every member record's score."""
+    model = load_run_model(spark, runs_path, run_id)
+    s = read_sources(spark, base, ["members", "payment_transactions", "user_logs"])
+    rows = subscriber_feature_rows(s["members"], s["payment_transactions"], s["user_logs"], carry=["city"])
+    scored = score_features(model, rows)
+    ok = F.col("status") == "ok"
+    return scored.groupBy("city").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(ok).alias("scored"),
+        F.count_if(ok & (F.col("churn_prediction") == 1)).alias("predicted_churners"),
+    ).withColumn(
+        "predicted_churn_rate",
+        F.when(F.col("scored") > 0, F.col("predicted_churners") / F.col("scored")),
+    )
