@@ -9,6 +9,7 @@ outputs are masked to NULL afterwards; no join back to the input is needed.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def feature_status(cols: list[str] = FEATURE_COLUMNS) -> Column:
     return F.when(complete(cols), F.lit("ok")).otherwise(F.lit("incomplete"))
 
 
+def for_filled_rows(model: PipelineModel) -> PipelineModel:
+    """The same pipeline with its assembler told to keep every row.
+
+    Rows reach it with their gaps already filled, so nothing would be
+    skipped; keeping the assembler's skip rule would only add a NOT NULL
+    filter that the optimizer pushes below the projections that fill the
+    gaps, where it re-evaluates their whole expressions per row.
+    """
+    stages = list(model.stages)
+    if stages and isinstance(stages[0], VectorAssembler):
+        stages[0] = stages[0].copy({stages[0].handleInvalid: "keep"})
+    return PipelineModel(stages)
+
+
 def score_with_status(
     model: PipelineModel, df: DataFrame, status: str = "status", cols: list[str] = FEATURE_COLUMNS
 ) -> DataFrame:
@@ -36,7 +51,7 @@ def score_with_status(
     """
     others = [c for c in df.columns if c not in cols]
     ready = df.select(*others, *[_filled(c) for c in cols])
-    scored = model.transform(ready)
+    scored = for_filled_rows(model).transform(ready)
     ok = F.col(status) == "ok"
     return scored.select(
         *others,
