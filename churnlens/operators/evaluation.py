@@ -54,11 +54,14 @@ def roc_auc_by(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
     )
     cuts = _range_cuts(per_score, "_s", buckets)
-    ranged = (
-        Bucketizer(splits=cuts, inputCol="_s", outputCol="_b", handleInvalid="keep")
-        .transform(per_score)
-        .withColumn("_b", F.col("_b").cast("int"))
-    )
+    if len(cuts) > 2:
+        ranged = (
+            Bucketizer(splits=cuts, inputCol="_s", outputCol="_b", handleInvalid="keep")
+            .transform(per_score)
+            .withColumn("_b", F.col("_b").cast("int"))
+        )
+    else:
+        ranged = per_score.withColumn("_b", F.lit(0))
     per_range = ranged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn"))
     earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(

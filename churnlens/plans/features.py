@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,9 +91,13 @@ def build_features(spark: SparkSession, base: str, fmt: str = "parquet") -> Data
 
 
 def default_feature_path(spark: SparkSession, base: str) -> str:
-    """Where the feature table of the sources under ``base`` is stored by default."""
+    """A fresh location for one run's feature table of the sources under ``base``.
+
+    Each run gets its own folder in the shared working folder, so a table a
+    caller is still reading is never replaced underneath it.
+    """
     tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/features/{tag}"
+    return f"{work_dir(spark)}/features/{tag}/{uuid.uuid4().hex}"
 
 
 def run_feature_job(
