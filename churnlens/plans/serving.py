@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.requests import REQUEST_FIELDS, validate_requests
+from churnlens.operators.partitioning import spread
 from churnlens.operators.scoring import reply_text, score_features, score_with_status
 from churnlens.plans.features import feature_job, subscriber_feature_rows
 from churnlens.sources.models import load_run_model
@@ -23,8 +24,12 @@ VALIDATION_COLUMNS = ["request_id", *REQUEST_FIELDS, "status", "errors"]
 
 
 def validated_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Validated request rows with their typed fields, status and errors."""
-    return validate_requests(requests, "body", keep or ["request_id"])
+    """Validated request rows with their typed fields, status and errors.
+
+    Validation is CPU work per row, so a small, single-task input is first
+    spread over the available task slots.
+    """
+    return validate_requests(spread(requests), "body", keep or ["request_id"])
 
 
 def request_validation(spark: SparkSession, base: str) -> DataFrame:
