@@ -227,7 +227,8 @@ def gender_only_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
 # --- grid search --------------------------------------------------------------
 
 
-def _tuned(spark: SparkSession, base: str, grid: dict, k: int, parallelism: int):
+def tuned_run(spark: SparkSession, base: str, grid: dict, k: int, parallelism: int):
+    """Cross-validate ``grid`` over keyed folds of the complete training rows; return (model, test rows)."""
     f = feature_job(spark, base)
     train, test, _ = _split_rows(f)
     cv = tune(train.withColumn("fold", keyed_fold(k)), grid, k, parallelism)
@@ -238,7 +239,7 @@ def grid_search_scores(
     spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
 ) -> DataFrame:
     """Mean and standard deviation of fold ROC AUC for every grid point (default: local grid)."""
-    cv, _ = _tuned(spark, base, grid, k, parallelism)
+    cv, _ = tuned_run(spark, base, grid, k, parallelism)
     return grid_scores(spark, cv).drop("grid_index")
 
 
@@ -255,7 +256,7 @@ def best_grid_point(
     spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
 ) -> DataFrame:
     """The winning parameters of the cross-validated grid."""
-    cv, _ = _tuned(spark, base, grid, k, parallelism)
+    cv, _ = tuned_run(spark, base, grid, k, parallelism)
     return best_of(grid_scores(spark, cv))
 
 
@@ -273,7 +274,7 @@ def holdout_predictions(
     spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
 ) -> DataFrame:
     """The winning model, refitted on all complete training rows, scored on the test rows."""
-    cv, test = _tuned(spark, base, grid, k, parallelism)
+    cv, test = tuned_run(spark, base, grid, k, parallelism)
     return holdout_of(cv.bestModel, test)
 
 

@@ -55,3 +55,37 @@ def test_baseline_model_quality_and_round_auc(spark):
     rounds = training.boosting_round_auc(spark, base).orderBy("trees").collect()
     assert [r.trees for r in rounds] == list(range(1, 21))
     assert rounds[-1].auc == pytest.approx(auc, abs=1e-12)
+
+
+def test_grid_laws_on_a_small_grid(spark):
+    grid = {"n_estimators": [3, 6], "max_depth": [2], "learning_rate": [0.1], "subsample": [1.0]}
+    base = data_dir("sf0.01")
+    cv, test = training.tuned_run(spark, base, grid, 3, 4)
+    from churnlens.operators.tuning import grid_scores
+
+    scores = grid_scores(spark, cv)
+    rows = scores.orderBy("grid_index").collect()
+    assert [(r.n_estimators, r.max_depth) for r in rows] == [(3, 2), (6, 2)]
+    assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
+    best = training.best_of(scores).first()
+    assert best.mean_auc == max(r.mean_auc for r in rows)
+    first_best = next(r for r in rows if r.mean_auc == best.mean_auc)
+    assert best.n_estimators == first_best.n_estimators
+    preds = training.holdout_of(cv.bestModel, test)
+    # No training row appears in the holdout, and probability rises with the raw score.
+    train_ids = {r.msno for r in training.keyed_folds(spark, base).select("msno").collect()}
+    got = preds.collect()
+    assert not ({r.msno for r in got} & train_ids)
+    ordered = sorted(got, key=lambda r: r.raw_score)
+    assert all(a.probability <= b.probability for a, b in zip(ordered, ordered[1:]))
+    assert all(r.prediction == (1 if r.probability > 0.5 else 0) for r in got)
+
+
+def test_binned_feature_auc_is_close_to_exact(spark):
+    base = data_dir("sf0.01")
+    exact = {r.feature: r for r in training.feature_auc(spark, base).collect()}
+    binned = {r.feature: r for r in training.feature_auc_binned(spark, base).collect()}
+    assert set(exact) == set(binned)
+    for f, r in binned.items():
+        assert (r.positives, r.negatives) == (exact[f].positives, exact[f].negatives)
+        assert r.auc == pytest.approx(exact[f].auc, rel=0.004)
