@@ -76,3 +76,13 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
         assert _close(a, b, rel, abs_), (a, b)
+
+
+def assert_same_frames(left_df, right_df, rel: float = 1e-9, abs_: float = 1e-9) -> None:
+    """Assert two Spark results hold the same rows (floats within tolerance), in any order."""
+    assert list(left_df.columns) == list(right_df.columns)
+    left = sorted(spark_rows(left_df), key=_key)
+    right = sorted(spark_rows(right_df), key=_key)
+    assert len(left) == len(right), (len(left), len(right))
+    for a, b in zip(left, right):
+        assert _close(a, b, rel, abs_), (a, b)

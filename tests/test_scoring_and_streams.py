@@ -4,7 +4,7 @@ import os
 import shutil
 
 import pytest
-from frames import data_dir
+from frames import assert_same_frames, data_dir
 from pyspark.sql import functions as F
 
 from churnlens.operators.boosting import BoostParams, fit_weighted, training_rows
@@ -76,8 +76,7 @@ def test_totals_stream_resumes_without_repeats(spark, tmp_path):
     got = stream_totals.payment_totals_stream(spark, str(live), ck, out, max_files_per_trigger=1)
     from churnlens.operators.aggregates import transaction_features
 
-    want = transaction_features(read_source(spark, src, "payment_transactions"))
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert_same_frames(got, transaction_features(read_source(spark, src, "payment_transactions")))
 
 
 def test_request_stream_equals_batch(spark, stored_run, tmp_path):
@@ -98,3 +97,53 @@ def test_hourly_status_stream_equals_batch(spark, tmp_path):
     streamed = stream_requests.request_status_by_hour_stream(spark, base, str(tmp_path / "ck"), str(tmp_path / "out"))
     batch = request_status_by_hour_of(read_source(spark, base, "score_requests"))
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_hourly_churn_stream_equals_batch(spark, stored_run, tmp_path):
+    model, runs = stored_run
+    base = data_dir("sf0.01")
+    streamed = stream_requests.predicted_churn_by_hour_stream(spark, base, runs, "r1", str(tmp_path / "ck"), str(tmp_path / "out"))
+    requests = read_source(spark, base, "score_requests").dropDuplicates(["request_id"])
+    batch = stream_requests.with_churn_share(
+        stream_requests.churn_by_hour(answer_requests(model, requests, keep=["request_id", "received_at"]))
+    )
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.select(*streamed.columns).collect()), key=repr)
+    assert streamed.agg(F.sum("requests")).first()[0] == requests.count()
+
+
+def test_feature_table_stream_resumes_and_equals_batch(spark, tmp_path):
+    src = data_dir("odd")
+    live = tmp_path / "live"
+    live.mkdir()
+    for name in ["train", "members"]:
+        shutil.copy(f"{src}/{name}.parquet", live / f"{name}.parquet")
+    staged = str(tmp_path / "staged")
+    folders = {n: _split_table(spark, src, staged, n, 3) for n in ["payment_transactions", "user_logs"]}
+    files = {n: sorted(f for f in os.listdir(d) if f.endswith(".parquet")) for n, d in folders.items()}
+    for n in folders:
+        (live / f"{n}.parquet").mkdir()
+        shutil.copy(os.path.join(folders[n], files[n][0]), live / f"{n}.parquet" / files[n][0])
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    stream_totals.feature_table_stream(spark, str(live), ck, out)
+    for n in folders:
+        for f in files[n][1:]:
+            shutil.copy(os.path.join(folders[n], f), live / f"{n}.parquet" / f)
+    got = stream_totals.feature_table_stream(spark, str(live), ck, out)
+    assert_same_frames(got, build_features(spark, src))
+
+
+def test_scores_equal_direct_model_output(spark, stored_run):
+    from churnlens.operators.boosting import churn_probability, complete
+    from churnlens.plans.features import subscriber_feature_rows
+    from churnlens.plans.serving import subscriber_churn_scores_of
+
+    model, _ = stored_run
+    base = data_dir("sf0.01")
+    s = {n: read_source(spark, base, n) for n in ["members", "payment_transactions", "user_logs"]}
+    rows = subscriber_feature_rows(s["members"], s["payment_transactions"], s["user_logs"]).cache()
+    scored = subscriber_churn_scores_of(model, rows)
+    assert scored.count() == rows.count()
+    direct = model.transform(rows.filter(complete())).select("msno", churn_probability().alias("p"), "prediction")
+    want = sorted((r.msno, round(r.p, 12), int(r.prediction)) for r in direct.collect())
+    got = sorted((r.msno, round(r.churn_probability, 12), r.churn_prediction) for r in scored.filter("status = 'ok'").collect())
+    assert got == want
