@@ -447,3 +447,36 @@ def incomplete_report_of(features: DataFrame) -> DataFrame:
     wide = features.agg(*aggs)
     stacked = ", ".join(f"'{n}', `{n}__rows`, `{n}__pos`" for n in missing)
     return wide.selectExpr(f"stack({len(missing)}, {stacked}) AS (feature, missing_rows, missing_positives)")
+
+
+# --- listening completion -------------------------------------------------
+
+
+def completion_band() -> Column:
+    """Band of the share of played songs a subscriber finished, from per-id totals."""
+    share = F.col("completed") / F.col("played")
+    return (
+        F.when(F.col("played").isNull(), "no_logs")
+        .when(F.col("played") == 0, "no_plays")
+        .when(share < 0.25, "0-25%")
+        .when(share < 0.5, "25-50%")
+        .when(share < 0.75, "50-75%")
+        .otherwise("75-100%")
+    )
+
+
+def churn_rate_by_completion_band(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate by the share of played songs each labelled subscriber listened to the end.
+
+    Per subscriber, ``played`` sums all five play counts (under 25% to over
+    98.5% of a song) and ``completed`` sums the over-98.5% count, NULL counts
+    taken as 0.  Subscribers without log rows form 'no_logs'; those whose
+    rows hold no plays form 'no_plays'.
+    """
+    s = read_sources(spark, base, ["train", "user_logs"])
+    counts = ["num_25", "num_50", "num_75", "num_985", "num_100"]
+    played = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in counts])
+    per_id = s["user_logs"].groupBy("msno").agg(
+        F.sum(played).alias("played"), F.sum(F.coalesce(F.col("num_100"), F.lit(0))).alias("completed")
+    )
+    return churn_rate(attach(labelled_rows(s["train"]), per_id), completion_band(), "completion_band")
