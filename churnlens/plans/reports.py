@@ -376,12 +376,9 @@ def id_whitespace_mismatches(spark: SparkSession, base: str) -> DataFrame:
     member_ids = s["members"].select(F.col("msno").alias("trimmed")).distinct().withColumn("hit", F.lit(True))
     parts = []
     for name in ["payment_transactions", "user_logs"]:
+        # Padded rows are rare: filter them before grouping so only they are shuffled.
         trimmed = F.regexp_replace("msno", r"^\s+|\s+$", "")
-        padded = (
-            key_row_counts(s[name], name="n")
-            .withColumn("trimmed", trimmed)
-            .filter(F.col("trimmed") != F.col("msno"))
-        )
+        padded = key_row_counts(s[name].filter(trimmed != F.col("msno")), name="n").withColumn("trimmed", trimmed)
         matched = padded.join(member_ids, "trimmed", "left")
         parts.append(
             matched.agg(

@@ -46,18 +46,23 @@ def field_error_counts_of(requests: DataFrame) -> DataFrame:
     """Per field: requests that omit it, and requests that send a rejected value.
 
     The ``body`` row counts empty bodies as missing and other non-object
-    bodies as rejected.  All counts come from one aggregate.
+    bodies as rejected.  Each row is validated where it is read and reduced
+    to small flags; copies of a request are identical, so de-duplicating the
+    flags on the request id counts each request once without shuffling the
+    bodies.  All counts then come from one aggregate.
     """
-    v = validated_requests(distinct_requests(requests), keep=[])
-    aggs = [
-        F.count_if(F.col("_body") == "").alias("body__m"),
-        F.count_if((F.col("_body") != "") & ~F.col("_is_object")).alias("body__r"),
+    v = validated_requests(requests)
+    flags = [
+        (F.col("_body") == "").alias("body__m"),
+        ((F.col("_body") != "") & ~F.col("_is_object")).alias("body__r"),
     ]
     for f in REQUEST_FIELDS:
-        aggs += [F.count_if(f"_missing_{f}").alias(f"{f}__m"), F.count_if(f"_rejected_{f}").alias(f"{f}__r")]
+        flags += [F.col(f"_missing_{f}").alias(f"{f}__m"), F.col(f"_rejected_{f}").alias(f"{f}__r")]
+    per_request = v.select("request_id", *flags).dropDuplicates(["request_id"])
     names = [*REQUEST_FIELDS, "body"]
+    aggs = [F.count_if(F.col(f"{n}__{k}")).alias(f"{n}__{k}") for n in names for k in ("m", "r")]
     stacked = ", ".join(f"'{n}', `{n}__m`, `{n}__r`" for n in names)
-    return v.agg(*aggs).selectExpr(f"stack({len(names)}, {stacked}) AS (field, missing, rejected)")
+    return per_request.agg(*aggs).selectExpr(f"stack({len(names)}, {stacked}) AS (field, missing, rejected)")
 
 
 def request_field_error_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -52,20 +52,31 @@ def request_status_by_hour_stream(
 ) -> DataFrame:
     """Distinct requests per arrival hour and validation status, kept current over the stream."""
     ck, out = stream_dirs(spark, "request_status_by_hour", base)
-    # Copies of a request are identical, so de-duplicating the raw rows first
-    # counts each request once and validates it once.
-    stream = read_stream(spark, base, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    # Copies of a request are identical: validate each row where it is read,
+    # then keep one small (id, arrival, status) row per request, so the
+    # de-duplication state and shuffle never hold request bodies.
+    stream = read_stream(spark, base, "score_requests", max_files_per_trigger)
     v = validated_requests(stream, keep=["request_id", "received_at"]).select("request_id", "received_at", "status")
-    counts = v.groupBy(hour_start().alias("hour_start"), "status").agg(F.count(F.lit(1)).alias("requests"))
+    counts = (
+        v.dropDuplicates(["request_id"])
+        .groupBy(hour_start().alias("hour_start"), "status")
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )
     run_to_end(start_published(counts, output or out, checkpoint or ck))
     return latest_version(spark, output or out)
 
 
 def churn_by_hour(answers: DataFrame) -> DataFrame:
-    """Per arrival hour: requests, answered ones and predicted churners (one answer per request)."""
+    """Per arrival hour: distinct requests, answered ones and predicted churners.
+
+    Copies of a request get identical answers, so one small answer row is
+    kept per request id before counting.
+    """
     ok = F.col("status") == "ok"
     return (
-        answers.groupBy(hour_start().alias("hour_start"))
+        answers.select("request_id", "received_at", "status", "churn_prediction")
+        .dropDuplicates(["request_id"])
+        .groupBy(hour_start().alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(ok).alias("answered"),
@@ -92,8 +103,7 @@ def predicted_churn_by_hour_stream(
     """Share of answered requests predicted to churn per arrival hour, over the stream."""
     ck, out = stream_dirs(spark, "predicted_churn_by_hour", base)
     model: PipelineModel = load_run_model(spark, runs_path, run_id)
-    # Copies of a request are identical: answer each request once.
-    stream = read_stream(spark, base, "score_requests", max_files_per_trigger).dropDuplicates(["request_id"])
+    stream = read_stream(spark, base, "score_requests", max_files_per_trigger)
     answers = answer_requests(model, stream, keep=["request_id", "received_at"])
     run_to_end(start_published(churn_by_hour(answers), output or out, checkpoint or ck, refresh=with_churn_share))
     return latest_version(spark, output or out)

@@ -103,12 +103,12 @@ def test_hourly_churn_stream_equals_batch(spark, stored_run, tmp_path):
     model, runs = stored_run
     base = data_dir("sf0.01")
     streamed = stream_requests.predicted_churn_by_hour_stream(spark, base, runs, "r1", str(tmp_path / "ck"), str(tmp_path / "out"))
-    requests = read_source(spark, base, "score_requests").dropDuplicates(["request_id"])
+    requests = read_source(spark, base, "score_requests")
     batch = stream_requests.with_churn_share(
         stream_requests.churn_by_hour(answer_requests(model, requests, keep=["request_id", "received_at"]))
     )
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.select(*streamed.columns).collect()), key=repr)
-    assert streamed.agg(F.sum("requests")).first()[0] == requests.count()
+    assert streamed.agg(F.sum("requests")).first()[0] == requests.select("request_id").distinct().count()
 
 
 def test_feature_table_stream_resumes_and_equals_batch(spark, tmp_path):
