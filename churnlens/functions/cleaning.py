@@ -7,7 +7,7 @@ is applied, so ``'Male'`` or ``'male '`` count as unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Cleaning rules of the feature job.
@@ -46,6 +46,16 @@ def gender_cleaned(gender: str | Column = "gender") -> Column:
     return null_unless_in(gender, GENDER_VALUES)
 
 
+def indicators(col: str | Column, values) -> dict[str, Column]:
+    """One never-NULL ``is_<value>`` indicator per value of ``col``."""
+    return {f"is_{v}": indicator(col, v) for v in values}
+
+
+def with_indicators(df: DataFrame, col: str, values) -> DataFrame:
+    """``df`` with an ``is_<value>`` indicator column for each of ``values``."""
+    return df.withColumns(indicators(col, values))
+
+
 def gender_indicators(gender_clean: str | Column = "gender_cleaned") -> dict[str, Column]:
     """``is_male`` and ``is_female`` from a cleaned gender column."""
-    return {"is_male": indicator(gender_clean, "male"), "is_female": indicator(gender_clean, "female")}
+    return indicators(gender_clean, GENDER_VALUES)

@@ -8,6 +8,8 @@ task, not as its raw rows, so a hot key does not overload one reducer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,18 @@ def extended_payment_features(payments: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def row_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """(stage, row_count) for each named stage, one aggregate per stage.
+
+    Shuffles shared by several stages are planned once and reused.
+    """
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+        for name, df in stages.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def key_row_counts(df: DataFrame, key: str = KEY, name: str = "rows") -> DataFrame:
     """Number of rows per key value."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -84,6 +84,13 @@ def roc_auc_by(
     return totals.select(*groups, auc.alias("auc"), "positives", "negatives")
 
 
+def roc_auc(df: DataFrame, score: str, label: str, exact: bool = True) -> float | None:
+    """One ROC AUC as a number: exact by default, else from 1000 score bins."""
+    if exact:
+        return roc_auc_by(df, score, label).first()["auc"]
+    return binned_roc_auc(df, score, label, 1000)
+
+
 def binned_roc_auc(df: DataFrame, score: str, label: str, num_bins: int = 1000) -> float:
     """ROC AUC as Spark's evaluator computes it, from at most ``num_bins`` score bins.
 

@@ -44,11 +44,20 @@ def random_part(seed: int = 42, test_fraction: float = TEST_FRACTION) -> Column:
     return F.when(F.rand(seed) < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
 
 
-def with_keyed_split(df: DataFrame, key: str = "msno") -> DataFrame:
-    """``df`` with a ``part`` column from the keyed split."""
-    return df.withColumn("part", keyed_part(key))
-
-
 def with_keyed_folds(df: DataFrame, k: int, key: str = "msno") -> DataFrame:
     """``df`` with a ``fold`` column from the keyed folds."""
     return df.withColumn("fold", keyed_fold(k, key))
+
+
+def split(df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = 42, key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test) parts of ``df``: keyed by ``key`` when given, else random with ``seed``.
+
+    The keyed split keeps a key's rows together and does not depend on
+    partitioning; the random one draws each row independently.
+    """
+    part = keyed_part(key, test_fraction=test_fraction) if key else random_part(seed, test_fraction)
+    marked = df.withColumn("_part", part)
+    return (
+        marked.filter(F.col("_part") == "train").drop("_part"),
+        marked.filter(F.col("_part") == "test").drop("_part"),
+    )

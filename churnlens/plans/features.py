@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.cleaning import age_cleaned, gender_cleaned, gender_indicators
 from churnlens.operators.aggregates import (
     extended_payment_features,
+    row_counts,
     transaction_features,
     usage_features,
 )
@@ -205,16 +205,13 @@ def feature_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     j1 = attach(s["train"], pay)
     j2 = attach(j1, use)
     j3 = attach(j2, clean_members(s["members"]))
-    stages = [
-        ("labels", s["train"]),
-        ("payment_totals", pay),
-        ("usage_totals", use),
-        ("after_payments", j1),
-        ("after_usage", j2),
-        ("after_members", j3),
-    ]
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        for name, df in stages
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return row_counts(
+        {
+            "labels": s["train"],
+            "payment_totals": pay,
+            "usage_totals": use,
+            "after_payments": j1,
+            "after_usage": j2,
+            "after_members": j3,
+        }
+    )

@@ -27,25 +27,25 @@ from churnlens.operators.boosting import (
     fit_weighted,
     make_pipeline,
     margin,
-    model_params,
     scale_pos_weight,
     training_rows,
 )
-from churnlens.operators.evaluation import binned_roc_auc, confusion_counts, roc_auc_by
-from churnlens.operators.sampling import keyed_fold, keyed_part, random_part
+from churnlens.operators.evaluation import binned_roc_auc, confusion_counts, roc_auc, roc_auc_by
+from churnlens.operators.sampling import keyed_fold, keyed_part, random_part, split, with_keyed_folds
 from churnlens.operators.tuning import (
     CLUSTER_PRESET,
     GRID_KEYS,
     LOCAL_GRID,
     LOCAL_PRESET,
     TuningPreset,
+    best_params,
     grid_scores,
     tune,
 )
 from churnlens.plans.features import default_feature_path, feature_job, run_feature_job
 from churnlens.plans.reports import feature_profile_of, incomplete_report_of
 from churnlens.session import work_dir
-from churnlens.sources.models import append_run, save_model
+from churnlens.sources.models import log_run, save_model
 from churnlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -162,8 +162,8 @@ def feature_auc_binned(spark: SparkSession, base: str, num_bins: int = 1000) ->
 def _split_rows(features: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """Prepared complete rows of the keyed train and test parts, and the class weight."""
     w = scale_pos_weight(features)
-    rows = training_rows(features, w).withColumn("part", keyed_part())
-    return rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), w
+    train, test = split(training_rows(features, w), key="msno")
+    return train, test, w
 
 
 def _baseline(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
@@ -231,7 +231,7 @@ def tuned_run(spark: SparkSession, base: str, grid: dict, k: int, parallelism: i
     """Cross-validate ``grid`` over keyed folds of the complete training rows; return (model, test rows)."""
     f = feature_job(spark, base)
     train, test, _ = _split_rows(f)
-    cv = tune(train.withColumn("fold", keyed_fold(k)), grid, k, parallelism)
+    cv = tune(with_keyed_folds(train, k), grid, k, parallelism)
     return cv, test
 
 
@@ -317,13 +317,13 @@ def run_training_job(
     test = parts.filter(F.col("part") == "test")
     cv = tune(train, preset.grid, preset.folds, preset.parallelism)
     best = cv.bestModel
-    auc = roc_auc_by(best.transform(test).withColumn("_m", margin()), "_m", "label").first()["auc"]
+    auc = roc_auc(best.transform(test).withColumn("_m", margin()), "_m", "label")
     run_id = uuid.uuid4().hex
     model_path = f"{out_dir.rstrip('/')}/models/{run_id}"
     save_model(best, model_path)
-    params = model_params(best).as_dict()
+    params = best_params(cv).as_dict()
     logged = {k: float(params[k]) for k in preset.logged}
-    append_run(
+    log_run(
         spark,
         f"{out_dir.rstrip('/')}/runs",
         run_id=run_id,

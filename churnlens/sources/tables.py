@@ -29,6 +29,17 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read a CSV file with a header.
+
+    With ``name``, the declared columns of that source are bound by header
+    name and converted to their declared types; without it, every column is
+    read as text.  Empty and missing trailing fields are NULL.
+    """
+    df = read_raw(spark, path, "csv")
+    return bind_columns(df, name) if name else df
+
+
 def bind_columns(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of source ``name`` from ``df`` by exact name.
 

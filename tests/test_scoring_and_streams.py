@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlens.operators.boosting import BoostParams, fit_weighted, training_rows
 from churnlens.plans.features import build_features
 from churnlens.plans.serving import answer_requests, feature_table_predictions_of
-from churnlens.sources.models import append_run, save_model
+from churnlens.sources.models import log_run, save_model
 from churnlens.sources.tables import read_source
 from churnlens.streaming import requests as stream_requests
 from churnlens.streaming import totals as stream_totals
@@ -24,7 +24,7 @@ def stored_run(spark, tmp_path_factory):
     base = data_dir("sf0.01")
     model = fit_weighted(training_rows(build_features(spark, base), 6.0), BoostParams(5, 3, 0.1, 1.0))
     save_model(model, str(root / "model"))
-    append_run(spark, str(root / "runs"), "r1", "test", {"n_estimators": 5.0}, {"auc_on_test_set": 0.5},
+    log_run(spark, str(root / "runs"), "r1", "test", {"n_estimators": 5.0}, {"auc_on_test_set": 0.5},
                str(root / "model"), 0, dt.datetime(2017, 3, 1))
     return model, str(root / "runs")
 

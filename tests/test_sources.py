@@ -3,7 +3,7 @@
 import pytest
 
 from churnlens.plans.reports import raw_schema_report
-from churnlens.sources.tables import read_source
+from churnlens.sources.tables import read_csv, read_source
 
 
 def test_csv_binds_by_name_not_position(spark, tmp_path):
@@ -39,3 +39,12 @@ def test_schema_report_flags_absent_and_mistyped_columns(spark, tmp_path):
     assert not rows[("members", "gender")].found and rows[("members", "gender")].found_type is None
     assert rows[("user_logs", "total_secs")].type_ok
     assert len(rows) == 24
+
+
+def test_read_csv_without_a_source_reads_text(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("msno,is_churn\nu1,1\nu2,\n")
+    raw = read_csv(spark, str(path))
+    assert dict(raw.dtypes) == {"msno": "string", "is_churn": "string"}
+    bound = read_csv(spark, str(path), "train")
+    assert sorted(map(tuple, bound.collect()), key=repr) == sorted([("u1", 1), ("u2", None)], key=repr)
