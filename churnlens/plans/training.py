@@ -308,6 +308,7 @@ def run_training_job(
     unit under ``out_dir/models/<run_id>`` and a run record is appended to
     ``out_dir/runs``.  Returns the run record as one row.
     """
+    work_dir(spark)  # checkpoints below go to the shared folder
     features = read_table(spark, features_path)
     w = scale_pos_weight(features)
     usable = training_rows(features, w)

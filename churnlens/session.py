@@ -34,7 +34,9 @@ def build_session(app_name: str = "churnlens", master: str | None = None) -> Spa
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time from measured sizes, and splits skewed join partitions.
+    time from measured sizes, and splits skewed join partitions.  Streaming
+    state (one entry per subscriber or request id) lives in RocksDB off the
+    JVM heap, so large state does not pressure executor memory.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -42,6 +44,10 @@ def build_session(app_name: str = "churnlens", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
