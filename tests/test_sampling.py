@@ -35,3 +35,18 @@ def test_random_part_share(spark):
     df = spark.range(n).select(random_part(42).alias("p"))
     share = df.filter(F.col("p") == "test").count() / n
     assert abs(share - 0.2) <= 4 * (0.16 / n) ** 0.5
+
+
+def test_random_split_query_share_per_class(spark):
+    from frames import data_dir
+
+    from churnlens.plans.training import random_split
+
+    rows = random_split(spark, data_dir("sf0.1")).collect()
+    for label in (0, 1, None):
+        part = [r.part for r in rows if r.is_churn == label]
+        if len(part) < 50:
+            continue
+        share = part.count("test") / len(part)
+        assert abs(share - 0.2) <= 4 * (0.16 / len(part)) ** 0.5
+    assert {r.part for r in rows} == {"train", "test"}
