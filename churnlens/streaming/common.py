@@ -6,7 +6,9 @@ version of a Parquet table, partitioned by batch id.  Each version is
 written with dynamic partition overwrite, so a micro-batch that is retried
 after a failure rewrites its own version instead of adding a second copy;
 readers take the highest version.  Together with the checkpointed offsets
-and state this gives exactly-once results across stops and restarts.
+and state this gives exactly-once results across stops and restarts.  A
+running query keeps only its newest versions, so storage does not grow with
+the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -68,6 +70,13 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
     return t.filter(F.col(VERSION) == newest).drop(VERSION)
 
 
+def _remove_version(spark: SparkSession, table: str, version: int) -> None:
+    """Delete one version folder of ``table`` through the table's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{VERSION}={version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def start_published(
     result: DataFrame,
     table: str,
@@ -75,15 +84,23 @@ def start_published(
     refresh=None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_versions: int = 2,
 ) -> StreamingQuery:
     """Run a streaming aggregate in complete mode and publish each result version.
 
     ``refresh`` optionally turns the aggregate of a micro-batch into the
-    table to publish (for example by joining it to static tables).
+    table to publish (for example by joining it to static tables).  Once a
+    version is written, versions this query wrote earlier are removed beyond
+    the newest ``keep_versions``; versions from earlier runs are left alone.
     """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         publish_version(refresh(batch) if refresh else batch, batch_id, table)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep_versions:
+            _remove_version(batch.sparkSession, table, written.pop(0))
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -147,3 +147,16 @@ def test_scores_equal_direct_model_output(spark, stored_run):
     want = sorted((r.msno, round(r.p, 12), int(r.prediction)) for r in direct.collect())
     got = sorted((r.msno, round(r.churn_probability, 12), r.churn_prediction) for r in scored.filter("status = 'ok'").collect())
     assert got == want
+
+
+def test_published_versions_are_pruned(spark, tmp_path):
+    src = data_dir("sf0.01")
+    folder = _split_table(spark, src, str(tmp_path / "live"), "user_logs", 4)
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    got = stream_totals.usage_totals_stream(spark, str(tmp_path / "live"), ck, out, max_files_per_trigger=1)
+    versions = sorted(d for d in os.listdir(out) if d.startswith("version="))
+    assert len(os.listdir(folder)) >= 4
+    assert versions == ["version=2", "version=3"]
+    from churnlens.operators.aggregates import usage_features
+
+    assert_same_frames(got, usage_features(read_source(spark, src, "user_logs")))
