@@ -66,75 +66,76 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _is_numeric_kind(kind: Column) -> Column:
-    return F.coalesce(_any([F.startswith(kind, F.lit(p)) for p in _NUMERIC_PREFIXES]), F.lit(False))
+_NUMERIC_KINDS = "^(" + "|".join(_NUMERIC_PREFIXES) + ")"
+
 
+def _is_numeric_kind(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(_NUMERIC_KINDS), F.lit(False))
 
-def field_parts(raw: Column, kind: Column, text: Column, field: str) -> tuple[Column, Column, Column]:
-    """(value, missing, rejected) of one field, from its VARIANT value, kind and text.
 
-    ``missing`` is true when the key is absent or null; ``rejected`` when a
-    present value is not accepted.  ``value`` is NULL unless accepted.
-    """
-    missing = raw.isNull() | (kind == F.lit("VOID"))
+def field_value(kind: Column, text: Column, field: str) -> Column:
+    """The accepted value of one present field from its VARIANT kind and text, else NULL."""
     if field in FLOAT_FIELDS:
-        value = F.when(~missing & _is_numeric_kind(kind), text.try_cast("double"))
-    else:
-        dec = F.when(_is_numeric_kind(kind), text.try_cast("decimal(38,18)"))
-        lo = F.lit(_INT_MIN).cast("decimal(38,0)")
-        hi = F.lit(_INT_MAX).cast("decimal(38,0)")
-        as_int = F.when((dec == F.floor(dec)) & dec.between(lo, hi), dec.cast("bigint"))
-        as_bool = F.when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), 1).otherwise(0).cast("bigint"))
-        value = F.when(~missing, F.coalesce(as_bool, as_int))
-    rejected = ~missing & value.isNull()
-    return value, F.coalesce(missing, F.lit(True)), F.coalesce(rejected, F.lit(False))
+        return F.when(_is_numeric_kind(kind), text.try_cast("double"))
+    dec = F.when(_is_numeric_kind(kind), text.try_cast("decimal(38,18)"))
+    lo = F.lit(_INT_MIN).cast("decimal(38,0)")
+    hi = F.lit(_INT_MAX).cast("decimal(38,0)")
+    as_int = F.when((dec == F.floor(dec)) & dec.between(lo, hi), dec.cast("bigint"))
+    as_bool = F.when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), 1).otherwise(0).cast("bigint"))
+    return F.coalesce(as_bool, as_int)
 
 
 def validate_requests(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Typed fields, ``status`` and ``errors`` of each request body, one row per input row.
 
-    The work is staged in three projections so that the body is parsed once
-    per row and each field is looked up once; Catalyst does not merge a
-    projection into the next when that would repeat an expensive expression.
-    Output columns: ``keep``, the 11 fields, ``_missing_<field>`` and
-    ``_rejected_<field>`` flags, ``_is_object``, ``status`` and ``errors``.
+    The work is staged in projections that refer to the previous stage's
+    columns by name, so the body is parsed once per row, each field is looked
+    up once, and every expression is built and analysed once; Catalyst does
+    not merge a projection into the next when that would repeat an expensive
+    expression.  Output columns: ``keep``, the 11 fields, ``_missing_<field>``
+    and ``_rejected_<field>`` flags, ``_body``, ``_is_object``, ``status``
+    and ``errors``.
     """
     keep = list(keep or [])
+    fields = REQUEST_FIELDS
     parsed = df.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_v"))
     parsed = parsed.withColumn("_is_object", body_is_object(F.col("_v")))
     looked_up = parsed.select(
-        *keep,
-        "_body",
-        "_is_object",
-        *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_raw_{f}") for f in REQUEST_FIELDS],
+        *keep, "_body", "_is_object",
+        *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_raw_{f}") for f in fields],
     )
     described = looked_up.select(
-        *keep,
-        "_body",
-        "_is_object",
-        *[F.col(f"_raw_{f}") for f in REQUEST_FIELDS],
-        *[F.schema_of_variant(f"_raw_{f}").alias(f"_kind_{f}") for f in REQUEST_FIELDS],
-        *[F.try_variant_get(f"_raw_{f}", "$", "string").alias(f"_text_{f}") for f in REQUEST_FIELDS],
+        *keep, "_body", "_is_object",
+        *[F.schema_of_variant(f"_raw_{f}").alias(f"_kind_{f}") for f in fields],
+        *[F.try_variant_get(f"_raw_{f}", "$", "string").alias(f"_text_{f}") for f in fields],
+        *[
+            (F.col(f"_raw_{f}").isNull() | (F.schema_of_variant(f"_raw_{f}") == F.lit("VOID"))).alias(f"_absent_{f}")
+            for f in fields
+        ],
     )
     is_obj = F.col("_is_object")
-    values, flags, errors, missing_any = [], [], [], []
-    for f in REQUEST_FIELDS:
-        value, missing, rejected = field_parts(F.col(f"_raw_{f}"), F.col(f"_kind_{f}"), F.col(f"_text_{f}"), f)
-        values.append(F.when(is_obj, value).alias(f))
-        flags += [(is_obj & missing).alias(f"_missing_{f}"), (is_obj & rejected).alias(f"_rejected_{f}")]
-        if f in REQUIRED_FIELDS:
-            errors.append(F.when(is_obj & missing, F.lit(missing_message(f))))
-        errors.append(F.when(is_obj & rejected, F.lit(error_message(f))))
-        missing_any.append(missing)
-    errors.insert(0, F.when(~is_obj, F.lit(BODY_ERROR)))
-    typed = described.select(
-        *keep, "_body", "_is_object", *values, *flags,
-        F.array_compact(F.array(*errors)).alias("errors"),
-        _any(missing_any).alias("_any_missing"),
+    valued = described.select(
+        *keep, "_body", "_is_object",
+        *[F.col(f"_absent_{f}") for f in fields],
+        *[
+            F.when(is_obj & ~F.col(f"_absent_{f}"), field_value(F.col(f"_kind_{f}"), F.col(f"_text_{f}"), f)).alias(f)
+            for f in fields
+        ],
+    )
+    flagged = valued.select(
+        *keep, "_body", "_is_object", *fields,
+        *[(is_obj & F.col(f"_absent_{f}")).alias(f"_missing_{f}") for f in fields],
+        *[(is_obj & ~F.col(f"_absent_{f}") & F.col(f).isNull()).alias(f"_rejected_{f}") for f in fields],
     )
+    errors = [F.when(~is_obj, F.lit(BODY_ERROR))]
+    for f in fields:
+        if f in REQUIRED_FIELDS:
+            errors.append(F.when(F.col(f"_missing_{f}"), F.lit(missing_message(f))))
+        errors.append(F.when(F.col(f"_rejected_{f}"), F.lit(error_message(f))))
+    with_errors = flagged.withColumn("errors", F.array_compact(F.array(*errors)))
     status = (
         F.when(F.size("errors") > 0, F.lit("invalid"))
-        .when(F.col("_any_missing"), F.lit("incomplete"))
+        .when(_any([F.col(f"_missing_{f}") for f in fields]), F.lit("incomplete"))
         .otherwise(F.lit("ok"))
     )
-    return typed.withColumn("status", status).drop("_any_missing")
+    return with_errors.withColumn("status", status)
