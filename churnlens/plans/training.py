@@ -310,9 +310,18 @@ def run_training_job(
     """
     work_dir(spark)  # checkpoints below go to the shared folder
     features = read_table(spark, features_path)
-    w = scale_pos_weight(features)
+    y = F.col("is_churn")
+    stats = features.agg(
+        F.count_if(y == 0).alias("negatives"),
+        F.count_if(y == 1).alias("positives"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(y.isNotNull() & complete()).alias("usable"),
+    ).first()
+    if not stats.positives:
+        raise ValueError("no positive rows: the class weight is undefined")
+    w = stats.negatives / stats.positives
+    dropped = stats.rows - stats.usable
     usable = training_rows(features, w)
-    dropped = features.count() - usable.count()
     parts = usable.withColumn("part", random_part(seed)).withColumn("fold", keyed_fold(preset.folds)).checkpoint()
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
