@@ -81,8 +81,12 @@ def duplicate_request_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_start(ts: str = "received_at"):
-    """The UTC hour of a timestamp, truncated."""
-    return F.date_trunc("hour", F.col(ts))
+    """The UTC hour of a timestamp, truncated.
+
+    Computed on epoch seconds, so the result does not depend on the
+    session time zone.
+    """
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
 
 
 def request_status_by_hour_of(requests: DataFrame) -> DataFrame:
