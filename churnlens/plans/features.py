@@ -107,7 +107,9 @@ def run_feature_job(
 
     The six counts (labels, both aggregates and each join result) are taken
     with observed metrics during the single write, so no stage is computed
-    twice.  Returns the counts by stage name.
+    twice.  Returns the counts by stage name.  If a stage is re-run after an
+    executor is lost, its rows may be observed twice; the stored table is
+    unaffected, and ``feature_stage_counts`` recomputes the counts exactly.
     """
     s = read_sources(spark, base, fmt=fmt)
     names = ["labels", "payment_totals", "usage_totals", "after_payments", "after_usage", "after_members"]

@@ -37,11 +37,6 @@ def request_validation(spark: SparkSession, base: str) -> DataFrame:
     return validated_requests(read_source(spark, base, "score_requests")).select(*VALIDATION_COLUMNS)
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; copies of a request are identical."""
-    return requests.dropDuplicates(["request_id"])
-
-
 def field_error_counts_of(requests: DataFrame) -> DataFrame:
     """Per field: requests that omit it, and requests that send a rejected value.
 
@@ -134,6 +129,7 @@ def request_scoring_batch(
 
 
 def feature_table_predictions_of(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """(msno, status, churn_prediction) for every feature row."""
     return score_features(model, features).select("msno", "status", "churn_prediction")
 
 
@@ -146,6 +142,7 @@ def feature_table_predictions(
 
 
 def subscriber_churn_scores_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """(msno, status, churn_probability, churn_prediction) for every subscriber feature row."""
     return score_features(model, rows).select("msno", "status", "churn_probability", "churn_prediction")
 
 
