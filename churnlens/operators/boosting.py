@@ -89,18 +89,31 @@ def assembler(cols: list[str] = FEATURE_COLUMNS) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=FEATURES, handleInvalid="skip")
 
 
+# Trees at least this deep keep a per-row node-id cache between levels.
+NODE_CACHE_DEPTH = 10
+
+
+def caches_node_ids(max_depth: int) -> bool:
+    """Whether a tree of ``max_depth`` levels should cache node ids.
+
+    The cache saves re-walking deep trees from the root at every level but
+    costs an extra persisted and checkpointed data set per tree, which only
+    pays off for deep trees.  GBT cuts the lineage of its running errors on
+    its own every ``checkpointInterval`` trees when a checkpoint folder is set.
+    """
+    return max_depth >= NODE_CACHE_DEPTH
+
+
 def boosted_trees(params: BoostParams | None = None, max_bins: int = 32, seed: int = SEED) -> GBTClassifier:
     """A weighted GBT classifier; parameters outside ``params`` keep Spark's defaults."""
-    clf = GBTClassifier(
-        featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, maxBins=max_bins, seed=seed,
-        cacheNodeIds=True,
-    )
+    clf = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, maxBins=max_bins, seed=seed)
     if params is not None:
         clf = clf.setParams(
             maxIter=params.n_estimators,
             maxDepth=params.max_depth,
             stepSize=params.learning_rate,
             subsamplingRate=params.subsample,
+            cacheNodeIds=caches_node_ids(params.max_depth),
         )
     return clf
 
