@@ -160,3 +160,14 @@ def test_published_versions_are_pruned(spark, tmp_path):
     from churnlens.operators.aggregates import usage_features
 
     assert_same_frames(got, usage_features(read_source(spark, src, "user_logs")))
+
+
+def test_scoring_plan_has_no_row_dropping_filter(spark, stored_run):
+    # The stored pipeline's assembler would skip incomplete rows with a NOT NULL
+    # filter that the optimizer pushes into the request parsing; scoring filled
+    # rows must not carry it, and no Python UDF may appear.
+    model, _ = stored_run
+    answers = answer_requests(model, read_source(spark, data_dir("sf0.01"), "score_requests"))
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert "atleastnnonnulls" not in plan.lower()
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
