@@ -24,7 +24,7 @@ from churnlens.operators.aggregates import (
     transaction_features,
     usage_features,
 )
-from churnlens.operators.joins import attach
+from churnlens.operators.joins import attach, attach_collapsed
 from churnlens.session import work_dir
 from churnlens.sources.tables import read_source, read_sources, read_table, write_table
 
@@ -63,7 +63,7 @@ def feature_table(
     """One feature row per train row and matching member record."""
     with_payments = attach(train, transaction_features(payments))
     with_usage = attach(with_payments, usage_features(logs))
-    with_members = attach(with_usage, clean_members(members))
+    with_members = attach_collapsed(with_usage, clean_members(members))
     return with_gender_indicators(with_members).select(*TABLE_COLUMNS)
 
 
@@ -123,7 +123,7 @@ def run_feature_job(
     use = counted(usage_features(s["user_logs"]), "usage_totals")
     j1 = counted(attach(train, pay), "after_payments")
     j2 = counted(attach(j1, use), "after_usage")
-    j3 = counted(attach(j2, clean_members(s["members"])), "after_members")
+    j3 = counted(attach_collapsed(j2, clean_members(s["members"])), "after_members")
     write_table(with_gender_indicators(j3).select(*TABLE_COLUMNS), output)
     counts = {n: int(obs[n].get.get("rows", 0)) for n in names}
     for n in names:
@@ -171,7 +171,7 @@ def labelled_demographics(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned age and gender indicators attached to every train row."""
     train = read_source(spark, base, "train")
     members = read_source(spark, base, "members")
-    return with_gender_indicators(attach(train, clean_members(members))).select(
+    return with_gender_indicators(attach_collapsed(train, clean_members(members))).select(
         "msno", "is_churn", *MEMBER_COLUMNS
     )
 
@@ -206,7 +206,7 @@ def feature_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     use = usage_features(s["user_logs"])
     j1 = attach(s["train"], pay)
     j2 = attach(j1, use)
-    j3 = attach(j2, clean_members(s["members"]))
+    j3 = attach_collapsed(j2, clean_members(s["members"]))
     return row_counts(
         {
             "labels": s["train"],

@@ -46,27 +46,48 @@ def labelled_rows(train: DataFrame) -> DataFrame:
     return train.filter(F.col("is_churn").isNotNull())
 
 
-def labelled_with_members(spark: SparkSession, base: str) -> DataFrame:
-    """Labelled train rows joined to every member record (or kept once without one)."""
+def churn_rate_by_member_attribute(
+    spark: SparkSession, base: str, columns: list[str], group: Column, name: str
+) -> DataFrame:
+    """Churn rate per value of ``group`` over labelled train rows joined to every member record.
+
+    The join multiplies each train row by its subscriber's member records
+    (once when there are none).  Instead of materialising that product, both
+    sides are pre-aggregated: labels to (rows, churners) per id, members to
+    a copy count per (id, ``columns``).  Group totals are sums of products,
+    so a subscriber with many rows or copies is never shuffled row by row.
+    ``group`` is evaluated on ``columns`` after the join, where a subscriber
+    without a member record has NULLs.
+    """
     s = read_sources(spark, base, ["train", "members"])
-    return attach(labelled_rows(s["train"]), s["members"])
+    labels = labelled_rows(s["train"]).groupBy("msno").agg(
+        _rows().alias("_n"), F.count_if(F.col("is_churn") == 1).alias("_pos")
+    )
+    copies = s["members"].groupBy("msno", *columns).agg(_rows().alias("_k"))
+    k = F.coalesce(F.col("_k"), F.lit(1))
+    return (
+        labels.join(copies, "msno", "left")
+        .groupBy(group.alias(name))
+        .agg(F.sum(F.col("_n") * k).alias("rows"), F.sum(F.col("_pos") * k).alias("churners"))
+        .withColumn("churn_rate", F.col("churners") / F.col("rows"))
+    )
 
 
 def churn_rate_by_city(spark: SparkSession, base: str) -> DataFrame:
-    """Churn rate per member city among labelled subscribers."""
-    return churn_rate(labelled_with_members(spark, base), "city")
+    """Churn rate per member city among labelled subscribers; no member is the NULL city."""
+    return churn_rate_by_member_attribute(spark, base, ["city"], F.col("city"), "city")
 
 
 def churn_rate_by_age_band(spark: SparkSession, base: str) -> DataFrame:
     """Churn rate per ten-year band of cleaned age; no age is one NULL band."""
     band = (F.floor(age_cleaned() / 10) * 10).cast("int")
-    return churn_rate(labelled_with_members(spark, base), band, "age_band")
+    return churn_rate_by_member_attribute(spark, base, ["bd"], band, "age_band")
 
 
 def churn_rate_by_gender(spark: SparkSession, base: str) -> DataFrame:
     """Churn rate for exactly 'male', exactly 'female' and everything else."""
     g = F.when(F.col("gender").isin(*GENDER_VALUES), F.col("gender")).otherwise(F.lit("unknown"))
-    return churn_rate(labelled_with_members(spark, base), g, "gender_group")
+    return churn_rate_by_member_attribute(spark, base, ["gender"], g, "gender_group")
 
 
 def _labels_with_payment_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.aggregates import transaction_features, usage_features
-from churnlens.operators.joins import attach
+from churnlens.operators.joins import attach, attach_collapsed
 from churnlens.plans.features import (
     PAYMENT_COLUMNS,
     TABLE_COLUMNS,
@@ -103,7 +103,7 @@ def features_from_totals(train: DataFrame, members: DataFrame, totals: DataFrame
         *[F.when(has_pay, F.col(c)).alias(c) for c in PAYMENT_COLUMNS],
         *[F.when(has_use, F.col(c)).alias(c) for c in USAGE_COLUMNS],
     )
-    joined = attach(attach(train, masked), clean_members(members))
+    joined = attach_collapsed(attach(train, masked), clean_members(members))
     return with_gender_indicators(joined).select(*TABLE_COLUMNS)
 
 
