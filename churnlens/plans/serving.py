@@ -159,16 +159,22 @@ def subscriber_churn_scores(
 def predicted_churn_by_city(
     spark: SparkSession, base: str, runs_path: str, run_id: str | None = None
 ) -> DataFrame:
-    """Scored and predicted churners per member city, from every member record's score."""
+    """Scored and predicted churners per member city, from every member record's score.
+
+    Identical member records get identical features and scores, so each
+    distinct record is scored once and counted as often as it is copied.
+    """
     model = load_run_model(spark, runs_path, run_id)
     s = read_sources(spark, base, ["members", "payment_transactions", "user_logs"])
-    rows = subscriber_feature_rows(s["members"], s["payment_transactions"], s["user_logs"], carry=["city"])
+    records = s["members"].groupBy(*s["members"].columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = subscriber_feature_rows(records, s["payment_transactions"], s["user_logs"], carry=["city", "_copies"])
     scored = score_features(model, rows)
     ok = F.col("status") == "ok"
+    n = F.col("_copies")
     return scored.groupBy("city").agg(
-        F.count(F.lit(1)).alias("subscribers"),
-        F.count_if(ok).alias("scored"),
-        F.count_if(ok & (F.col("churn_prediction") == 1)).alias("predicted_churners"),
+        F.sum(n).alias("subscribers"),
+        F.sum(F.when(ok, n).otherwise(0)).alias("scored"),
+        F.sum(F.when(ok & (F.col("churn_prediction") == 1), n).otherwise(0)).alias("predicted_churners"),
     ).withColumn(
         "predicted_churn_rate",
         F.when(F.col("scored") > 0, F.col("predicted_churners") / F.col("scored")),

@@ -171,3 +171,21 @@ def test_scoring_plan_has_no_row_dropping_filter(spark, stored_run):
     plan = answers._jdf.queryExecution().optimizedPlan().toString()
     assert "atleastnnonnulls" not in plan.lower()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_city_counts_equal_per_record_scores(spark, stored_run):
+    from churnlens.operators.scoring import score_features
+    from churnlens.plans.features import subscriber_feature_rows
+    from churnlens.plans.serving import predicted_churn_by_city
+
+    model, runs = stored_run
+    base = data_dir("odd")
+    got = {r.city: (r.subscribers, r.scored, r.predicted_churners) for r in predicted_churn_by_city(spark, base, runs, "r1").collect()}
+    s = {n: read_source(spark, base, n) for n in ["members", "payment_transactions", "user_logs"]}
+    # Every member row scored on its own, with its city carried along.
+    each = score_features(model, subscriber_feature_rows(s["members"], s["payment_transactions"], s["user_logs"], carry=["city"]))
+    ok = F.col("status") == "ok"
+    want = each.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("k"), F.count_if(ok & (F.col("churn_prediction") == 1)).alias("p")
+    )
+    assert got == {r.city: (r.n, r.k, r.p) for r in want.collect()}
