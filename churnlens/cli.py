@@ -1,9 +1,9 @@
-"""Command-line entry points for spark-submit.
+"""Command-line entry points, for ``python -m churnlens.cli`` or ``spark-submit churnlens/cli.py``.
 
-    spark-submit -m churnlens.cli features --input s3a://bucket/raw --output s3a://bucket/features
-    spark-submit -m churnlens.cli train --features s3a://bucket/features --output s3a://bucket/training \\
+    python -m churnlens.cli features --input s3a://bucket/raw --output s3a://bucket/features
+    python -m churnlens.cli train --features s3a://bucket/features --output s3a://bucket/training \\
         --experiment churn --preset cluster
-    spark-submit -m churnlens.cli score --input s3a://bucket/raw --runs s3a://bucket/training/runs \\
+    python -m churnlens.cli score --input s3a://bucket/raw --runs s3a://bucket/training/runs \\
         --run-id <id> --output s3a://bucket/answers
 """
 
