@@ -27,3 +27,22 @@ def test_coverage_patterns_cover_every_labelled_id(spark):
     base = data_dir("odd")
     total = sum(r.subscribers for r in reports.source_coverage_patterns(spark, base).collect())
     assert total == spark.read.parquet(f"{base}/train.parquet").select("msno").distinct().count()
+
+
+def test_feature_profile_is_ordered(spark):
+    base = data_dir("sf0.01")
+    n = training.feature_job(spark, base).count()
+    for r in training.feature_profile(spark, base).collect():
+        assert 0 <= r.non_null <= n
+        if r.non_null:
+            assert r.min_value <= r.mean_value <= r.max_value
+
+
+def test_keyed_split_share_of_ids(spark):
+    rows = training.keyed_split(spark, data_dir("sf0.1")).collect()
+    parts = {}
+    for r in rows:
+        parts.setdefault(r.msno, set()).add(r.part)
+    assert all(len(p) == 1 for p in parts.values())
+    share = sum("test" in p for p in parts.values()) / len(parts)
+    assert abs(share - 0.2) <= 4 * (0.16 / len(parts)) ** 0.5
