@@ -139,16 +139,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, b
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.7) -> DataFrame:
     """Score every whole text from 0 to 1, higher where label 1 is likelier.
 
-    Returns doc_id, score and predicted (1 from ``threshold``), a row for each
-    row of ``docs``.  Null and empty texts score as texts without terms.
+    All columns and rows of ``docs`` stay; score and predicted (1 from
+    ``threshold``) are added or replaced.  Null and empty texts score as texts
+    without terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in text_slices(batch):
-                score = shared.value.score(*hashed_terms(data, offsets, shared.value.bits))
-                predicted = pa.array((score >= threshold).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(score), predicted], ["doc_id", "score", "predicted"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [shared.value.score(*hashed_terms(data, offsets, shared.value.bits)) for _, data, offsets in text_slices(batch)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, predicted int")
+    return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
