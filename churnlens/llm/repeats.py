@@ -140,16 +140,16 @@ def _repeats(window: int):
             groups = np.array(list(maximal_repeats(shared, before, window)), np.int64).reshape(-1, 3)
             if not len(groups):
                 continue
-            first, last, length = groups.T
+            # Each place once, under the longest repeat that starts there: inner groups overwrite outer ones.
+            inner = np.full(len(order), -1)
+            for group in range(len(groups) - 1, -1, -1):
+                inner[groups[group, 0] : groups[group, 1] + 1] = group
+            member = np.flatnonzero(inner >= 0)
+            first, _, length = groups[inner[member]].T
             name = span_hashes(prefix_hashes(data), order[first], order[first] + length).view(np.int64)
-            count = last - first + 1
-            member = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
             at = own[member]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(name, count)), pa.array(doc_id[at]),
-                    pa.array((start[at] + offset[member]).astype(np.int32)), pa.array(np.repeat(length, count).astype(np.int32)),
-                ],
+                [pa.array(name), pa.array(doc_id[at]), pa.array((start[at] + offset[member]).astype(np.int32)), pa.array(length.astype(np.int32))],
                 ["repeat", "doc_id", "start", "length"],
             )
 
@@ -201,13 +201,16 @@ def repeated_spans(docs: DataFrame, window: int = 200, common: int = 2000) -> Da
     ``common`` of them has its windows counted one by one instead, so that no
     anchor has to fit into one task.
 
-    Returns repeat (names the string), doc_id, start and length in bytes.  The
-    spans of a long repeat overlap; together they cover exactly the bytes that
-    lie in repeated strings.  Null texts count as empty.
+    Returns repeat (names the string), doc_id, start and length in bytes.  A
+    place is listed under the longest repeat that starts there; repeats that
+    are its prefixes start there too.  The spans of a long repeat overlap, and
+    together they cover exactly the bytes that lie in repeated strings.  Null
+    texts count as empty.
     """
     texts = docs.select("doc_id", "text")
     fragments = stored(texts.mapInArrow(_fragments(window), _FRAGMENT))
-    met = fragments.groupBy(F.col("anchor").alias("met")).count().filter("count > 1").select("met")
+    # Stored first, so that the join below can split an anchor that is very common.
+    met = stored(fragments.groupBy(F.col("anchor").alias("met")).count().filter("count > 1").select("met"))
     fragments = stored(fragments.join(met, F.col("anchor") == F.col("met")).drop("met"))
     contents = stored(
         fragments.groupBy("anchor", "print").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("at"))
