@@ -66,10 +66,14 @@ class PieceModel:
         """The piece that each pair forms, or -1."""
         keys = left.astype(np.int64) << 32 | right
         slot, found = self._slot(keys), np.full(len(keys), -1, np.int64)
-        for step in range(self.probes):
-            entry = self.slots[slot + step]
-            hit = self.pairs[entry] == keys
-            found[hit] = self.merged[entry[hit]]
+        entry = self.slots[slot]
+        open_ = np.flatnonzero(entry >= 0)  # most pairs form no piece and meet an empty slot
+        for step in range(1, self.probes + 1):
+            hit = self.pairs[entry[open_]] == keys[open_]
+            found[open_[hit]] = self.merged[entry[open_[hit]]]
+            open_ = open_[~hit]
+            entry[open_] = self.slots[slot[open_] + step]
+            open_ = open_[entry[open_] >= 0]
         return found
 
     def symbols(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +109,13 @@ class PieceModel:
         def candidates(i: np.ndarray, j: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Merged pieces and priorities (rank, then place) of neighbours that begin at i and j."""
             piece = self.merge(left, right)
-            order = np.where(piece < 0, _NEVER, self.rank[piece] << 36 | i)
+            order, formed = np.full(len(piece), _NEVER), np.flatnonzero(piece >= 0)
+            i, j, merged = i[formed], j[formed], piece[formed]
+            places = self.rank[merged] << 36 | i
             if dropout:
-                chance = mix(salt[i] + mix(inner[i].astype(np.uint64) << np.uint64(32) | inner[j].astype(np.uint64)) + piece.astype(np.uint64))
-                order[chance < limit] = _NEVER
+                chance = mix(salt[i] + (inner[i] << 32 | inner[j]).view(np.uint64) * np.uint64(0xD1342543DE82EF95) + merged.view(np.uint64))
+                places[chance < limit] = _NEVER
+            order[formed] = places
             return piece, order
 
         space, alone = symbol == self.of_character[32], np.isin(symbol, self.byte_piece)
@@ -145,7 +152,7 @@ class PieceModel:
             at, piece, opens, joined, order = (x[stays] for x in (at, piece, opens, joined, order))
             joined[i], order[i] = -1, _NEVER
             ends = np.append(opens[1:], True)
-            left = np.unique(np.concatenate([i[~ends[i]], i[~opens[i]] - 1]))
+            left = np.concatenate([i[~ends[i]], i[~opens[i]] - 1])
             joined[left], order[left] = candidates(at[left], at[left + 1], piece[left], piece[left + 1])
         return result[result >= 0], np.searchsorted(place[result >= 0], offsets)
 
