@@ -6,6 +6,7 @@ parsed once into Spark's VARIANT type, which keeps each value's JSON type,
 so a boolean, a number and numeric text can be told apart without a Python
 UDF:
 
+* of a repeated key the last value counts;
 * integer fields take a whole number within 64 bits, given as a JSON number
   or as numeric text (``35``, ``35.0``, ``"35"``, ``"35.0"``), or a boolean
   as 1 or 0;
@@ -36,6 +37,8 @@ REQUEST_FIELDS = list(FEATURE_COLUMNS)
 
 BODY_ERROR = "body: not a JSON object"
 
+# Numbers as JSON or plain text write them; "12d", "0x1p3" and "NaN" are none.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _INT_MIN = "-9223372036854775808"
 _INT_MAX = "9223372036854775807"
 # Kinds reported by schema_of_variant that hold a JSON number or text.
@@ -53,8 +56,16 @@ def missing_message(field: str) -> str:
 
 
 def parse_body(body: str | Column = "body") -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows a value.  Text after the body breaks it
+    inside an object, and a second value shows as a second array element.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    alone = inside.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def body_is_object(parsed: Column) -> Column:
@@ -75,9 +86,13 @@ def _is_numeric_kind(kind: Column) -> Column:
 
 def field_value(kind: Column, text: Column, field: str) -> Column:
     """The accepted value of one present field from its VARIANT kind and text, else NULL."""
+    number = F.when(_is_numeric_kind(kind) & text.rlike(_NUMBER), text)
     if field in FLOAT_FIELDS:
-        return F.when(_is_numeric_kind(kind), text.try_cast("double"))
-    dec = F.when(_is_numeric_kind(kind), text.try_cast("decimal(38,18)"))
+        return number.try_cast("double")
+    # The decimal type rounds tiny fractions away, so wholeness is read from the text.
+    double = number.try_cast("double")
+    whole = F.when(number.rlike("[eE]"), double == F.floor(double)).otherwise(~number.rlike(r"\.\d*[1-9]"))
+    dec = F.when(whole, number.try_cast("decimal(38,18)"))
     lo = F.lit(_INT_MIN).cast("decimal(38,0)")
     hi = F.lit(_INT_MAX).cast("decimal(38,0)")
     as_int = F.when((dec == F.floor(dec)) & dec.between(lo, hi), dec.cast("bigint"))
@@ -98,6 +113,7 @@ def validate_requests(df: DataFrame, body: str = "body", keep: list[str] | None
     """
     keep = list(keep or [])
     fields = REQUEST_FIELDS
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_v"))
     parsed = parsed.withColumn("_is_object", body_is_object(F.col("_v")))
     looked_up = parsed.select(

@@ -138,11 +138,6 @@ def feature_job(spark: SparkSession, base: str, output: str | None = None) -> Da
     return read_table(spark, output)
 
 
-def fresh_features(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the stored feature table from the current sources and load it."""
-    return feature_job(spark, base)
-
-
 # --- intermediate tables -------------------------------------------------
 
 

@@ -121,6 +121,15 @@ def churn_rate_by_auto_renew(spark: SparkSession, base: str) -> DataFrame:
     return churn_rate(_labels_with_payment_summary(spark, base), renewal, "renewal")
 
 
+def churn_rate_by_payment_method(spark: SparkSession, base: str) -> DataFrame:
+    """Churn rate by the payment method of the subscriber's latest dated payment, the highest on ties."""
+    s = read_sources(spark, base, ["train", "payment_transactions"])
+    dated = s["payment_transactions"].filter("transaction_date is not null")
+    latest = dated.groupBy("msno").agg(F.max(F.struct("transaction_date", "payment_method_id")).alias("latest"))
+    labelled = attach(labelled_rows(s["train"]), latest)
+    return churn_rate(labelled, F.col("latest.payment_method_id"), "payment_method_id")
+
+
 def churn_rate_by_listening_days_band(spark: SparkSession, base: str) -> DataFrame:
     """Churn rate by the number of dated listening rows (not distinct days)."""
     s = read_sources(spark, base, ["train", "user_logs"])

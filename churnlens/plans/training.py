@@ -42,7 +42,7 @@ from churnlens.operators.tuning import (
     grid_scores,
     tune,
 )
-from churnlens.plans.features import default_feature_path, feature_job, run_feature_job
+from churnlens.plans.features import build_features, default_feature_path, feature_job, run_feature_job
 from churnlens.plans.reports import feature_profile_of, incomplete_report_of
 from churnlens.session import work_dir
 from churnlens.sources.models import log_run, save_model
@@ -70,7 +70,7 @@ def incomplete_feature_report(spark: SparkSession, base: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     """Churners, stayers and the positive class weight over the whole feature table."""
-    return class_counts(feature_job(spark, base))
+    return class_counts(build_features(spark, base).select("is_churn"))
 
 
 def complete_feature_rows_of(features: DataFrame) -> DataFrame:
@@ -90,18 +90,18 @@ def keyed_split_of(features: DataFrame) -> DataFrame:
 
 def keyed_split(spark: SparkSession, base: str) -> DataFrame:
     """Every feature row with its reproducible 80/20 part, by hash of the id."""
-    return keyed_split_of(feature_job(spark, base))
+    return keyed_split_of(build_features(spark, base))
 
 
 def random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Every feature row with an independent random 80/20 part (seed 42)."""
-    f = feature_job(spark, base)
+    f = build_features(spark, base)
     return f.select("msno", "is_churn", random_part(seed).alias("part"))
 
 
 def keyed_folds(spark: SparkSession, base: str, k: int = DEFAULT_FOLDS) -> DataFrame:
     """Training-part feature rows with their cross-validation fold in 0..k-1."""
-    f = feature_job(spark, base)
+    f = build_features(spark, base)
     return f.filter(keyed_part() == "train").select("msno", "is_churn", keyed_fold(k).alias("fold"))
 
 

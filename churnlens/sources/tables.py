@@ -9,7 +9,7 @@ cannot bind a column by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.sources.schemas import FEATURE_SOURCES, RAW_COLUMNS
@@ -43,9 +43,9 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFra
 def bind_columns(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of source ``name`` from ``df`` by exact name.
 
-    A column stored with another type is converted with ``try_cast``, so a
-    malformed value becomes NULL instead of failing the job.  Missing columns
-    raise an error naming them.
+    A column stored with another type is converted; a value that does not fit
+    the declared type fails the job with the column and the value, because a
+    silent NULL would change totals.  Missing columns raise an error naming them.
     """
     present = set(df.columns)
     declared = RAW_COLUMNS[name]
@@ -56,10 +56,17 @@ def bind_columns(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for col, typ in declared:
         c = F.col(f"`{col}`")
-        cols.append(c if stored[col] == typ else c.try_cast(typ).alias(col))
+        cols.append(c if stored[col] == typ else _fitting(c, typ, f"{name}.{col}").alias(col))
     return df.select(*cols)
 
 
+def _fitting(value: Column, typ: str, where: str) -> Column:
+    """``value`` as ``typ``; a value that does not fit is an error."""
+    converted = value.try_cast(typ)
+    message = F.concat(F.lit(f"{where} does not fit {typ}: "), value.cast("string"))
+    return F.when(value.isNotNull() & converted.isNull(), F.raise_error(message).cast(typ)).otherwise(converted)
+
+
 def read_source(
     spark: SparkSession, base: str, name: str, fmt: str = "parquet", path: str | None = None
 ) -> DataFrame:
