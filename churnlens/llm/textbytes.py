@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 #: White space: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes of text handled together; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
