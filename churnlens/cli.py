@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--output", required=True, help="where to store the feature table")
     f.add_argument("--format", default="parquet", choices=["parquet", "csv"])
 
+    f.add_argument("--source", action="append", default=[], metavar="NAME=PATH", help="a source that lies elsewhere; may be repeated")
+
     t = sub.add_parser("train", help="tune, fit, evaluate and store the churn classifier")
     t.add_argument("--features", required=True, help="stored feature table")
     t.add_argument("--output", required=True, help="folder for models and the run table")
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO)
     spark = build_session(f"churnlens-{args.command}")
     if args.command == "features":
-        counts = run_feature_job(spark, args.input, args.output, args.format)
+        counts = run_feature_job(spark, args.input, args.output, args.format, dict(s.split("=", 1) for s in args.source))
         print(json.dumps(counts))
     elif args.command == "train":
         preset = CLUSTER_PRESET if args.preset == "cluster" else LOCAL_PRESET

@@ -101,7 +101,7 @@ def default_feature_path(spark: SparkSession, base: str) -> str:
 
 
 def run_feature_job(
-    spark: SparkSession, base: str, output: str, fmt: str = "parquet"
+    spark: SparkSession, base: str, output: str, fmt: str = "parquet", paths: dict[str, str] | None = None
 ) -> dict[str, int]:
     """Build and store the feature table, and report row counts at each stage.
 
@@ -110,8 +110,9 @@ def run_feature_job(
     twice.  Returns the counts by stage name.  If a stage is re-run after an
     executor is lost, its rows may be observed twice; the stored table is
     unaffected, and ``feature_stage_counts`` recomputes the counts exactly.
+    ``paths`` gives the locations of sources that are named otherwise.
     """
-    s = read_sources(spark, base, fmt=fmt)
+    s = read_sources(spark, base, fmt=fmt, paths=paths)
     names = ["labels", "payment_totals", "usage_totals", "after_payments", "after_usage", "after_members"]
     obs = {n: Observation(n) for n in names}
 

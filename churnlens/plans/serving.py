@@ -141,6 +141,42 @@ def feature_table_predictions(
     return feature_table_predictions_of(model, feature_job(spark, base))
 
 
+def served_accuracy_of(answers: DataFrame, train: DataFrame) -> DataFrame:
+    """Per training run, how its served answers compare with the labels known since.
+
+    A label counts if all labels of the subscriber agree.  Answers are counted
+    per subscriber before the join, so no account weighs more than one row.
+    """
+    given = answers.dropDuplicates(["answer_id"]).groupBy("run_id", "msno", "churn_prediction").agg(F.count("*").alias("n"))
+    labels = (
+        train.groupBy("msno").agg(F.min("is_churn").alias("label"), F.max("is_churn").alias("other"))
+        .filter("label = other").drop("other")
+    )
+    said, label = F.col("churn_prediction"), F.col("label")
+    total = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0))
+    right = F.col("true_positives") + F.col("true_negatives")
+    judged = F.col("answers") - F.col("unjudged")
+    return (
+        given.join(labels, "msno", "left")
+        .groupBy("run_id")
+        .agg(
+            F.sum("n").alias("answers"),
+            total(said.isNull() | label.isNull()).alias("unjudged"),
+            total((said == 1) & (label == 1)).alias("true_positives"),
+            total((said == 1) & (label == 0)).alias("false_positives"),
+            total((said == 0) & (label == 1)).alias("false_negatives"),
+            total((said == 0) & (label == 0)).alias("true_negatives"),
+        )
+        .withColumn("accuracy", F.when(judged > 0, right / judged))
+    )
+
+
+def served_prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the answers that each deployed model gave."""
+    s = read_sources(spark, base, ["served_answers", "train"])
+    return served_accuracy_of(s["served_answers"], s["train"])
+
+
 def subscriber_churn_scores_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """(msno, status, churn_probability, churn_prediction) for every subscriber feature row."""
     return score_features(model, rows).select("msno", "status", "churn_probability", "churn_prediction")

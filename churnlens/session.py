@@ -30,6 +30,16 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for what later sessions continue, such as the state of streams.
+
+    Spark gives each session a folder of its own under ``spark.checkpoint.dir``;
+    this is the setting itself, or ``work_dir`` where it is unset.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else work_dir(spark)
+
+
 def build_session(app_name: str = "churnlens", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 

@@ -40,6 +40,13 @@ RAW_COLUMNS: dict[str, list[tuple[str, str]]] = {
         ("received_at", "timestamp"),
         ("body", "string"),
     ],
+    "served_answers": [
+        ("answer_id", "bigint"),
+        ("run_id", "string"),
+        ("msno", "string"),
+        ("answered_at", "timestamp"),
+        ("churn_prediction", "int"),
+    ],
 }
 
 # The four sources the feature job reads.

@@ -79,9 +79,14 @@ def read_sources(
     base: str,
     names: list[str] | None = None,
     fmt: str = "parquet",
+    paths: dict[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read several raw sources under one base URI, keyed by name."""
-    return {n: read_source(spark, base, n, fmt) for n in (names or FEATURE_SOURCES)}
+    """Read several raw sources, keyed by name.
+
+    ``paths`` gives the locations of sources whose files are not named after
+    them; the others lie under ``base``.
+    """
+    return {n: read_source(spark, base, n, fmt, (paths or {}).get(n)) for n in (names or FEATURE_SOURCES)}
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -1,14 +1,12 @@
 """Stream sources, published tables and run helpers shared by the streaming jobs.
 
 Stateful jobs keep their running aggregates in Spark's checkpointed state
-store and publish the current result after every micro-batch as a new
-version of a Parquet table, partitioned by batch id.  Each version is
-written with dynamic partition overwrite, so a micro-batch that is retried
-after a failure rewrites its own version instead of adding a second copy;
-readers take the highest version.  Together with the checkpointed offsets
-and state this gives exactly-once results across stops and restarts.  A
-running query keeps only its newest versions, so storage does not grow with
-the number of micro-batches.
+store and publish the whole current result after every micro-batch as the next
+version of a Parquet table.  A micro-batch that is retried after a failure
+publishes the same result once more, and readers take the newest complete
+version, so results are exactly-once across stops and restarts.  A running
+query keeps only its newest versions, so storage does not grow with the number
+of micro-batches.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.session import work_dir
+from churnlens.session import lasting_dir
 from churnlens.sources.schemas import struct_of
 from churnlens.sources.tables import bind_columns
 
@@ -46,28 +44,35 @@ def read_stream(
 
 
 def stream_dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
-    """Default (checkpoint, output) folders of a streaming job over sources under ``base``."""
+    """Default (checkpoint, output) folders of a streaming job over sources under ``base``.
+
+    A later session finds them again if ``spark.checkpoint.dir`` is the same.
+    """
     tag = hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    root = f"{work_dir(spark)}/streams/{job}/{tag}"
+    root = f"{lasting_dir(spark)}/streams/{job}/{tag}"
     return f"{root}/checkpoint", f"{root}/output"
 
 
-def publish_version(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Write one micro-batch's full result as version ``batch_id`` of ``table``."""
-    (
-        batch.withColumn(VERSION, F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(table)
-    )
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """The versions under ``table``, and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{VERSION}=*")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in fs.globStatus(folder) or []]
+    return {int(p.getName().split("=")[1]): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in paths}
+
+
+def publish_version(result: DataFrame, table: str) -> int:
+    """Write a full result as the next version of ``table`` and return its number."""
+    version = max(_versions(result.sparkSession, table), default=-1) + 1
+    result.write.parquet(f"{table.rstrip('/')}/{VERSION}={version}")
+    return version
 
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest published version of ``table``."""
-    t = spark.read.parquet(table)
-    newest = t.agg(F.max(VERSION)).scalar()
-    return t.filter(F.col(VERSION) == newest).drop(VERSION)
+    """The newest complete version of ``table``."""
+    newest = max(version for version, complete in _versions(spark, table).items() if complete)
+    return spark.read.parquet(f"{table.rstrip('/')}/{VERSION}={newest}")
 
 
 def _remove_version(spark: SparkSession, table: str, version: int) -> None:
@@ -89,16 +94,14 @@ def start_published(
     """Run a streaming aggregate in complete mode and publish each result version.
 
     ``refresh`` optionally turns the aggregate of a micro-batch into the
-    table to publish (for example by joining it to static tables).  Once a
-    version is written, versions this query wrote earlier are removed beyond
-    the newest ``keep_versions``; versions from earlier runs are left alone.
+    table to publish.  Once a version is written, versions this query wrote
+    earlier are removed beyond the newest ``keep_versions``; versions from
+    earlier runs are left alone.
     """
     written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_version(refresh(batch) if refresh else batch, batch_id, table)
-        if batch_id not in written:
-            written.append(batch_id)
+        written.append(publish_version(refresh(batch) if refresh else batch, table))
         while len(written) > keep_versions:
             _remove_version(batch.sparkSession, table, written.pop(0))
 

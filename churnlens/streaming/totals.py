@@ -20,7 +20,7 @@ from churnlens.plans.features import (
     with_gender_indicators,
 )
 from churnlens.sources.tables import read_source
-from churnlens.streaming.common import latest_version, read_stream, run_to_end, start_published, stream_dirs
+from churnlens.streaming.common import latest_version, publish_version, read_stream, run_to_end, start_published, stream_dirs
 
 
 def payment_totals_stream(
@@ -116,8 +116,9 @@ def feature_table_stream(
 ) -> DataFrame:
     """Keep the feature table current while payment and log rows stream in.
 
-    Labels and members are read as tables; after each micro-batch the current
-    totals are joined to them and the refreshed feature table is published.
+    Labels and members are read as tables.  The stream keeps the totals; each
+    run then joins them to the current labels and members and publishes the
+    feature table, also when only those have changed.
     """
     ck, out = stream_dirs(spark, "feature_table", base)
     train = read_source(spark, base, "train")
@@ -126,8 +127,7 @@ def feature_table_stream(
         read_stream(spark, base, "payment_transactions", max_files_per_trigger),
         read_stream(spark, base, "user_logs", max_files_per_trigger),
     )
-    query = start_published(
-        totals, output or out, checkpoint or ck, refresh=lambda t: features_from_totals(train, members, t)
-    )
-    run_to_end(query)
+    kept = f"{output or out}/totals"
+    run_to_end(start_published(totals, kept, checkpoint or ck))
+    publish_version(features_from_totals(train, members, latest_version(spark, kept)), output or out)
     return latest_version(spark, output or out)

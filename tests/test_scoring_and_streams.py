@@ -2,7 +2,10 @@
 
 import os
 import shutil
+import subprocess
+import sys
 
+import pandas as pd
 import pytest
 from frames import assert_same_frames, data_dir
 from pyspark.sql import functions as F
@@ -189,3 +192,47 @@ def test_city_counts_equal_per_record_scores(spark, stored_run):
         F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("k"), F.count_if(ok & (F.col("churn_prediction") == 1)).alias("p")
     )
     assert got == {r.city: (r.n, r.k, r.p) for r in want.collect()}
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from churnlens.plans.features import build_features
+from churnlens.streaming.totals import feature_table_stream
+from frames import assert_same_frames
+live, kept = sys.argv[1:]
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+spark = spark.config("spark.checkpoint.dir", kept).getOrCreate()
+assert_same_frames(feature_table_stream(spark, live), build_features(spark, live))
+"""
+
+
+def test_new_session_continues_a_stream_and_sees_changed_labels(tmp_path):
+    live, kept = tmp_path / "live", tmp_path / "kept"
+    shutil.copytree(data_dir("sf0.001"), live)
+    (live / "user_logs.parquet").rename(tmp_path / "log")
+    (live / "user_logs.parquet").mkdir()
+    shutil.copy(tmp_path / "log", live / "user_logs.parquet" / "1.parquet")
+    tests = os.path.dirname(__file__)
+    run = lambda: subprocess.run(
+        [sys.executable, "-c", SESSION, str(live), str(kept)], check=True, env={**os.environ, "PYTHONPATH": f"{os.path.dirname(tests)}:{tests}"}
+    )
+    run()
+    assert os.listdir(kept / "streams" / "feature_table")
+    # More logs arrive, and a made-up subscriber without any gets a label.
+    shutil.copy(tmp_path / "log", live / "user_logs.parquet" / "2.parquet")
+    labels = pd.read_parquet(live / "train.parquet").astype({"is_churn": "Int32"})
+    os.chmod(live / "train.parquet", 0o644)
+    pd.concat([labels, pd.DataFrame({"msno": ["made-up-id"], "is_churn": pd.array([1], "Int32")})]).to_parquet(live / "train.parquet", index=False)
+    run()
+    run()  # nothing new
+
+
+def test_fresh_checkpoint_over_old_output_gives_the_new_table(spark, tmp_path):
+    out = str(tmp_path / "out")
+    stream_totals.usage_totals_stream(spark, data_dir("sf0.001"), str(tmp_path / "a"), out)
+    stream_totals.usage_totals_stream(spark, data_dir("sf0.001"), str(tmp_path / "b"), out)
+    got = stream_totals.usage_totals_stream(spark, data_dir("odd"), str(tmp_path / "c"), out)
+    from churnlens.operators.aggregates import usage_features
+
+    assert_same_frames(got, usage_features(read_source(spark, data_dir("odd"), "user_logs")))
