@@ -68,6 +68,9 @@ class FactorizationMachine:
 
         Most terms are rare and would only let the model learn its examples by
         heart, so a term takes part from a chi-squared statistic of ``min_chi2``.
+        The share of label 1 is taken out of the bias at the end: scores are
+        those of a text that could as well be either, and do not fall because
+        toxic examples are rare.
         """
         if not len(texts):
             return self
@@ -101,7 +104,8 @@ class FactorizationMachine:
                 small.weights -= (rate * step_w / np.sqrt(seen_w)).astype(np.float32)
                 small.factors -= (0.2 * rate * step_f / np.sqrt(seen_f)).astype(np.float32)
                 small.bias -= float(rate * error.mean() / np.sqrt(seen_b))
-        self.bias, self.weights[used], self.factors[used] = small.bias, small.weights, small.factors
+        self.bias = small.bias - float(np.log(share / (1 - share)))
+        self.weights[used], self.factors[used] = small.weights, small.factors
         return self
 
 

@@ -23,8 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id stay, and rows that share one stay or go together.
+    """
+    return docs.join(near_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +37,10 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of its source takes it."""
-    copies = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").alias("mixed_copies"))
-    taken = docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
+    """Each document as often as the mix of its source takes it; rows that share an id and source are taken alike."""
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")).agg(F.max("copies").alias("mixed_copies"))
+    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
+    taken = docs.join(copies.filter("mixed_copies > 0"), same)
     return taken.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(*docs.columns)
 
 
