@@ -12,16 +12,16 @@ FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Господин|г-н"
 
 _ALONE, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-MENTION = "|".join(
-    [
-        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,256}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",  # e-mail addresses
-        _ALONE + r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",  # IP addresses
-        _ALONE + r"\d(?:[ -]?\d){12,18}" + _ENDS,  # card numbers
-        _ALONE + r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}" + _ENDS,  # phone numbers
-        _ALONE + r"[0-9a-fA-F]{32,128}+" + _ENDS,  # keys and tokens
-        _ALONE + rf"(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",  # names with a form of address
-    ]
-)
+_FORMS = [
+    r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,256}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",  # e-mail addresses
+    r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",  # IP addresses
+    r"\d(?:[ -]?\d){12,18}" + _ENDS,  # card numbers
+    r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}" + _ENDS,  # phone numbers
+    r"[0-9a-fA-F]{32,128}+" + _ENDS,  # keys and tokens
+    rf"(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",  # names with a form of address
+]
+#: The test for the start of a word stands before all forms, so that places within words fail at once.
+MENTION = _ALONE + "(?:" + "|".join(_FORMS) + ")"
 
 _SYLLABLES = {
     "latin": "ba de fi go lu ma ne ri so tu va le mi no ra se".split(),
