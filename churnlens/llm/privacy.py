@@ -67,12 +67,16 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         return F.array_join(F.transform(F.split(text, ""), shape), "")
 
     def word(text: Column, place: Column) -> Column:
-        """A name in the script of the text, with an ending of the entity's gender."""
+        """A name in the script of the text, with an ending of the entity's gender.
+
+        Each attempt adds a syllable, so there are always more names than entities.
+        """
         female = entity.startswith("f ")
+        sounds = F.sha2(F.concat_ws("\n", drawn, place), 512)
         said = lambda script: F.array_join(
             F.transform(
-                F.sequence(F.lit(1), F.lit(4)),
-                lambda i: F.element_at(F.lit(_SYLLABLES[script]), F.conv(F.substring(drawn, place * 8 + i, F.lit(1)), 16, 10).cast("int") + 1),
+                F.sequence(F.lit(1), F.lit(min(4 + attempt, 128))),
+                lambda i: F.element_at(F.lit(_SYLLABLES[script]), F.conv(F.substring(sounds, i, F.lit(1)), 16, 10).cast("int") + 1),
             ),
             "",
         )

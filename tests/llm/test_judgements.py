@@ -41,6 +41,13 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert not {r.surrogate for r in rows} & {r.entity for r in rows}
 
 
+def test_more_one_word_names_than_short_surrogates(spark):
+    # Made-up names: more of them than there are names of four syllables.
+    entities = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("m x"), F.col("id")).alias("entity"))
+    found = assign_surrogates(entities, "key").agg(F.count("*"), F.countDistinct("entity"), F.countDistinct("surrogate")).first()
+    assert tuple(found) == (70_000,) * 3
+
+
 def test_toxicity_learns_pairs_on_held_out_texts(spark):
     # Made-up labels: a text is toxic only if both marked words stand in it.
     draw = random.Random(3)
