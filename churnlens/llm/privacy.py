@@ -11,14 +11,36 @@ from churnlens.llm.storage import stored
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Господин|г-н"
 
-_ALONE, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_ALONE, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+_TITLE = rf"(?:{FEMALE}|{MALE})(?:\.[\s\xA0]{{0,2}}|[\s\xA0]{{1,2}})"
+_GAP = r"[ \xA0]{1,2}"
+#: A word of a name: McDonald, O'Neill, Jean-Luc, Ki-moon; not the 's after it.
+_WORD = r"(?=\p{Lu}\p{M}*+['’-]?\p{L})\p{Lu}[\p{L}\p{M}]*+(?:(?:-|['’](?!(?i:s|d|ll|re|ve|m|t)(?!\p{L})))\p{L}[\p{L}\p{M}]*+){0,9}+"
+_INITIAL = r"\p{Lu}\."
+#: What may stand before a word of a name and stays as it is.
+_PARTICLES = rf"(?:(?:von|van|vom|zu|zur|der|den|ter|de|del|della|di|da|do|dos|du|la|las|le|los|y|e|bin|ibn|af|av){_GAP}|(?:al|el)-|[dl]['’]){{0,4}}+"
+_NAME = rf"(?:{_INITIAL}(?:{_GAP})?){{0,4}}+{_PARTICLES}{_WORD}(?:{_GAP}(?:{_INITIAL}(?:{_GAP})?){{0,4}}+{_PARTICLES}{_WORD}){{0,3}}+"
+TITLED = _TITLE + _NAME
+
+_DATE = r"\d{1,2}([./-])\d{1,2}\1\d{2,4}(?![./-]?\d)"
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}",  # 293-555-9179
+    r"\+\d(?:[ ./() -]{0,3}\d){7,14}",  # +44 20 7946 0958
+    r"(?=(?:[ ./() -]{0,3}\d){9})\(?0\d{1,5}(?:[ ./() -]{1,3}\d{2,8}){1,5}",  # 01 23 45 67 89
+    r"0[1-9]\d{8,9}",  # 0123456789
+    r"\((?!(?:1[89]|20)\d\d\))\d{2,5}\)[ \xA0]?\d{2,5}(?:[ .-]\d{2,5}){1,3}",  # (11) 91234-5678
+    r"\d{3}[ .-]\d{3}[ .-]\d{2}[ .-]\d{2}",  # 495 123-45-67
+    r"\d{3}[ .-](?:\d{4}[ .-]\d{4}|\d{2}[ .-]\d{2}[ .-]\d{2})",  # 138 1234 5678, 912 34 56 78
+]
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = r"^(?:\+|00)\D*(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _FORMS = [
     r"(?<![._%+-])[\p{L}\p{N}._%+-]{1,256}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",  # e-mail addresses
     r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",  # IP addresses
     r"\d(?:[ -]?\d){12,18}" + _ENDS,  # card numbers
-    r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}" + _ENDS,  # phone numbers
+    rf"(?=[+(\d])(?!{_DATE})(?:{'|'.join(_PHONES)}){_ENDS}",  # phone numbers
     r"[0-9a-fA-F]{32,128}+" + _ENDS,  # keys and tokens
-    rf"(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",  # names with a form of address
+    TITLED,  # names with a form of address
 ]
 #: The test for the start of a word stands before all forms, so that places within words fail at once.
 MENTION = _ALONE + "(?:" + "|".join(_FORMS) + ")"
@@ -39,22 +61,64 @@ def _kind(mention: Column) -> Column:
     )
 
 
-def _entity(kind: Column, mention: Column) -> Column:
-    """What all mentions of one entity have in common, whatever their format."""
-    name = F.lower(F.regexp_replace(mention, rf"^(?:{FEMALE}|{MALE})\.? ", ""))
-    gender = F.when(mention.rlike(rf"^(?:{FEMALE})\b"), "f ").otherwise("m ")
+def _gender(titled: Column) -> Column:
+    return F.when(titled.rlike(rf"^(?:{FEMALE})(?!\p{{L}})"), "f ").otherwise("m ")
+
+
+def _words(name: Column) -> Column:
+    """The words and initials of a name, without its form of address."""
+    return F.regexp_extract_all(F.regexp_replace(name, "^" + _TITLE, ""), F.lit(f"{_WORD}|{_INITIAL}"), F.lit(0))
+
+
+def _people(text: Column) -> Column:
+    """Gender and word for all words of the names that the text addresses, in their order."""
+    titled = F.array_distinct(F.regexp_extract_all(text, F.lit(_ALONE + TITLED), F.lit(0)))
+    return F.array_distinct(F.flatten(F.transform(titled, lambda t: F.transform(_words(t), lambda w: F.concat(_gender(t), w)))))
+
+
+def _pattern(people: Column) -> Column:
+    """``MENTION``, and the words of the addressed names wherever else they stand in the text."""
+    words = F.filter(F.transform(people, lambda p: F.substring(p, F.lit(3), F.length(p))), lambda w: ~w.endswith("."))
+    # Of two words that begin alike the longer one comes first.
+    known = F.array_join(F.sort_array(F.array_union(words, F.transform(words, F.upper)), asc=False), "|")
+    word = F.concat(F.lit("(?:"), known, F.lit(")" + _ENDS))
+    more = F.concat(F.lit(f"(?:{_GAP}(?:{_INITIAL}(?:{_GAP})?){{0,4}}+{_PARTICLES}"), word, F.lit("){0,9}+"))
+    return F.when(F.size(words) > 0, F.concat(F.lit(MENTION[:-1] + "|"), word, more, F.lit(")"))).otherwise(F.lit(MENTION))
+
+
+def _entities(kind: Column, mention: Column, people: Column) -> Column:
+    """The parts of a mention: what stands before each, its text, and what all its mentions have in common.
+
+    A name has one part for each word, so that Mr. John Smith, Mr. Smith and
+    John Smith agree.  Without a form of address it has the gender of the first
+    person in the text who is addressed by its first word.
+    """
     digits = F.regexp_replace(mention, r"\D", "")
-    return (
-        F.when(kind == "name", F.concat(gender, name))
-        .when(kind == "number", F.when(F.length(digits) < 13, F.right(digits, F.lit(10))).otherwise(digits))
-        .otherwise(F.lower(mention))
-    )
+    national = F.regexp_replace(F.regexp_replace(F.regexp_replace(mention, _COUNTRY, ""), r"\D", ""), "^0", "")
+    phone = (F.length(digits) < 13) | mention.rlike(r"^(\+|00)")
+    other = F.when(kind == "number", F.when(phone, national).otherwise(digits)).otherwise(F.lower(mention))
+
+    title = F.regexp_extract(mention, "^" + _TITLE, 0)
+    words = _words(mention)
+    place = lambda gender: F.array_position(F.transform(people, F.lower), F.concat(F.lit(gender), F.lower(words[0])))
+    female = (place("f ") > 0) & ((place("m ") == 0) | (place("f ") < place("m ")))
+    gender = F.when(title != "", _gender(mention)).when(female, "f ").otherwise("m ")
+    between = F.split(F.regexp_replace(mention, "^" + _TITLE, ""), f"{_WORD}|{_INITIAL}", -1)
+
+    def part(word: Column, i: Column) -> Column:
+        before = F.when(i == 0, F.concat(title, between[i])).when(between[i] == "", " ").otherwise(between[i])
+        return F.struct(before.alias("before"), word.alias("part"), F.concat(gender, F.lower(word)).alias("entity"))
+
+    whole = F.array(F.struct(F.lit("").alias("before"), mention.alias("part"), other.alias("entity")))
+    return F.when(kind == "name", F.transform(words, part)).otherwise(whole)
 
 
 def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     """An entity of the same kind, drawn by a keyed hash."""
     drawn = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(attempt)), 512)
     digits = F.translate(drawn, "abcdef", "274905")
+    # A phone number never starts with 0, so that a 0 written before a shorter one makes no two alike.
+    dialled = F.when(F.length(entity) > 6, F.concat(F.translate(F.left(digits, F.lit(1)), "0", "6"), F.substring(digits, 2, 127))).otherwise(digits)
     letters = F.translate(drawn, "0123456789abcdef", "bcdfghjklmnprstv")
 
     def number(at: int) -> Column:
@@ -66,46 +130,45 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         shape = lambda c, i: F.when(c.rlike(r"\d"), one(digits, i)).when(c.rlike(r"\p{L}"), one(letters, i)).otherwise(c)
         return F.array_join(F.transform(F.split(text, ""), shape), "")
 
-    def word(text: Column, place: Column) -> Column:
-        """A name in the script of the text, with an ending of the entity's gender.
+    def name() -> Column:
+        """A name in the script of the entity, with an ending of its gender.
 
         Each attempt adds a syllable, so there are always more names than entities.
         """
         female = entity.startswith("f ")
-        sounds = F.sha2(F.concat_ws("\n", drawn, place), 512)
         said = lambda script: F.array_join(
             F.transform(
                 F.sequence(F.lit(1), F.lit(min(4 + attempt, 128))),
-                lambda i: F.element_at(F.lit(_SYLLABLES[script]), F.conv(F.substring(sounds, i, F.lit(1)), 16, 10).cast("int") + 1),
+                lambda i: F.element_at(F.lit(_SYLLABLES[script]), F.conv(F.substring(drawn, i, F.lit(1)), 16, 10).cast("int") + 1),
             ),
             "",
         )
         latin = F.concat(said("latin"), F.when(female, "na").otherwise("n"))
-        return F.when(text.rlike(r"\p{IsCyrillic}"), F.concat(said("cyrillic"), F.when(female, "на").otherwise("н"))).otherwise(latin)
+        cyrillic = F.concat(said("cyrillic"), F.when(female, "на").otherwise("н"))
+        return F.concat(F.left(entity, F.lit(2)), F.when(entity.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin))
 
     octets = F.concat_ws(".", F.pmod(number(1), F.lit(223)) + 1, *(F.pmod(number(i), F.lit(256)) for i in (5, 9, 13)))
     email = F.concat(shaped(F.substring_index(entity, "@", 1)), F.lit("@"), F.substring(letters, 90, 8), F.lit(".example"))
-    names = F.concat(F.left(entity, F.lit(2)), F.array_join(F.transform(F.split(F.substring(entity, F.lit(3), F.length(entity)), " "), word), " "))
     return (
         F.when(kind == "email", email)
         .when(kind == "ip", octets)
         .when(kind == "token", F.left(drawn, F.length(entity)))
-        .when(kind == "name", names)
-        .otherwise(F.left(digits, F.length(entity)))
+        .when(kind == "name", name())
+        .otherwise(F.left(dialled, F.length(entity)))
     )
 
 
 def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the mention: its punctuation, country code, case and form of address."""
+    """The surrogate in the format of the mention: its punctuation, country code and case."""
     after = lambda i: F.length(F.regexp_replace(F.substring(mention, i + 2, F.length(mention)), r"\D", ""))
     fill = lambda c, i: F.when(
         c.rlike(r"\d") & (after(i) < F.length(surrogate)), F.substring(surrogate, F.length(surrogate) - after(i), F.lit(1))
     ).otherwise(c)
-    address = F.regexp_extract(mention, rf"^(?:{FEMALE}|{MALE})\.? ", 0)
     upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    name = F.substring(surrogate, F.lit(3), F.length(surrogate))
     return (
         F.when(kind == "number", F.array_join(F.transform(F.split(mention, ""), fill), ""))
-        .when(kind == "name", F.concat(address, F.initcap(F.substring(surrogate, F.lit(3), F.length(surrogate)))))
+        .when(kind == "name", F.when(upper & (F.length(mention) > 2), F.upper(name)).otherwise(F.initcap(name)))
         .when(upper, F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -131,35 +194,42 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """The documents with e-mail, IP, card and phone numbers, tokens and addressed names replaced.
+    """The documents with e-mail, IP, card and phone numbers, tokens and names replaced.
 
     An entity gets the same surrogate in all documents, in the format of each
-    mention; other entities get others.  The same ``key`` gives the same
-    surrogates again.  All columns stay; ``n_replaced`` is added.  Texts
-    without mentions, null and empty ones stay as they are.
+    mention; other entities get others.  Names are found after a form of
+    address; from then on their words are replaced everywhere in that text, also
+    alone or without it.  Each word of a name has a surrogate of its own, and an
+    initial becomes a word.  The same ``key`` gives the same surrogates again.
+    All columns stay; ``n_replaced`` is added.  Texts without mentions, null and
+    empty ones stay as they are.
     """
     text = F.col("text")
     clean = docs.filter(~F.coalesce(text.rlike(MENTION), F.lit(False))).withColumn("n_replaced", F.lit(0))
     hit = docs.filter(text.rlike(MENTION))
     # A text stands for itself here, so that rows may repeat an id.
     text_key = F.sha2(text, 256)
-    mentions = stored(
-        hit.select(text_key.alias("of_text"), F.posexplode(F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))).alias("place", "mention"))
+    found = hit.select(text_key.alias("of_text"), "text", _people(text).alias("people"))
+    mentions = found.select("of_text", "people", F.posexplode(F.regexp_extract_all(text, _pattern(F.col("people")), F.lit(0))).alias("place", "mention"))
+    parts = stored(
+        mentions.withColumn("kind", _kind(F.col("mention")))
+        .select("of_text", "place", "kind", F.posexplode(_entities(F.col("kind"), F.col("mention"), F.col("people"))).alias("at", "one"))
+        .select("of_text", "place", "kind", "at", "one.*")
         .distinct()
-        .withColumn("kind", _kind(F.col("mention")))
-        .withColumn("entity", _entity(F.col("kind"), F.col("mention")))
     )
-    given = assign_surrogates(stored(mentions.select("kind", "entity").distinct()), key)
-    written = _written(F.col("kind"), F.col("mention"), F.col("surrogate"))
+    given = assign_surrogates(stored(parts.select("kind", "entity").distinct()), key)
+    written = F.concat("before", _written(F.col("kind"), F.col("part"), F.col("surrogate")))
+    in_order = lambda edits: F.array_join(F.transform(F.array_sort(edits), lambda e: e["written"]), "")
     edits = (
-        mentions.join(given, ["kind", "entity"])
-        .select("of_text", F.struct("place", written.alias("written")).alias("edit"))
+        parts.join(given, ["kind", "entity"])
+        .groupBy("of_text", "place")
+        .agg(in_order(F.collect_list(F.struct("at", written.alias("written")))).alias("written"))
         .groupBy("of_text")
-        .agg(F.array_sort(F.collect_list("edit")).alias("edits"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "written"))).alias("edits"))
     )
     # The row stays in one struct, so that none of its columns can clash with those of the edits.
     row = F.col("row")
-    between = F.split(row["text"], MENTION, -1)
+    between = F.split(row["text"], _pattern(_people(row["text"])), -1)
     joined = F.array_join(F.zip_with(between, F.col("edits.written"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     replaced = (
         hit.select(F.struct(*docs.columns).alias("row"), text_key.alias("text_key"))

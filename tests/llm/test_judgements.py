@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ def test_surrogates_keep_format_gender_and_identity(spark):
     assert out == [r.text for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
 
 
+def test_all_forms_of_a_name_and_number_are_replaced_alike(spark):
+    # All persons and numbers here are made up for the test.
+    texts = [
+        "Mr. John McDonald left. Mr. McDonald's son saw John McDonald and McDonald; JOHN A. McDonald, Johnson.",
+        "Mr. Jean-Luc Picard, Mrs O'Neill, Herr von der Aue-Lind and Mr. J.R. Ki-moon met Luc. O'Neill went.",
+        "+44 20 7946 0958|020 7946 0958|+33 1 23 45 67 89|01 23 45 67 89|+49 (0)30 1234567|030/1234567|(495) 123-45-67",
+        "On 01.02.2020 12:30 and 2020-01-15 10:00, 05/12/1999 1234, pages (1999) 123-130, 0.123 456 789 or 100 000",
+    ]
+    rows = replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()
+    out = [r.text for r in rows]
+    first, last = re.match(r"Mr\. (\w+) (\w+) left", out[0]).groups()
+    assert out[0] == f"Mr. {first} {last} left. Mr. {last}'s son saw {first} {last} and {last}; {first.upper()} {out[0].split()[-3]} {last}, Johnson."
+    assert re.fullmatch(r"Mr\. \w+ \w+, Mrs (\w+na), Herr von der \w+ and Mr\. \w+ \w+ \w+ met Luc\. \1 went\.", out[1])
+    assert not re.search("Jean|Picard|Neill|Aue|Lind|moon", out[1])
+    old, new = texts[2].split("|"), out[2].split("|")
+    assert rows[2].n_replaced == 7 and all(a != b and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(old, new))
+    digits = [re.sub(r"\D", "", x) for x in new]
+    assert all(digits[i][-9:] == digits[i + 1][-9:] for i in (0, 2, 4)) and [x[:3] for x in new[:5:2]] == ["+44", "+33", "+49"]
+    assert out[3] == texts[3]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Two-digit numbers leave few surrogates, so many collide at first.
     entities = spark.range(10, 50).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("entity"))
