@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ _CONTINUES = (_CODES & 0xC0) == 0x80
 _FOLD = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, np.where((_CODES >= 48) & (_CODES <= 57), 48, _CODES)).astype(np.uint8)
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_SCHEMA = "doc_id long, host string, " + ", ".join(f"{c} long" for c in _COUNTS) + ", lines array<struct<line:long,words:long>>"
+_SCHEMA = "doc_id long, text string, " + ", ".join(f"{c} long" for c in [*_COUNTS, "n_boilerplate_words"])
 
 
 def _sums(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -55,7 +56,52 @@ def _repeat_words(words: np.ndarray, doc: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(covered[:-1]) > 0
 
 
+def _full_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """Lines with a word: their text, start, end, number of words, and hash for comparing them across documents.
+
+    That hash is of the folded bytes from the first word to the last.
+    """
+    line_starts, line_ends, line_bounds = runs(_LINE[data], offsets)
+    first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
+    full = last > first
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(line_bounds))[full]
+    first, last = first[full], last[full]
+    folded = span_hashes(prefix_hashes(_FOLD[data]), starts[first], ends[last - 1])
+    return doc, line_starts[full], line_ends[full], last - first, folded
+
+
+def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each document, each once."""
+    for batch in batches:
+        for part, data, offsets in text_slices(batch):
+            starts, ends, _ = runs(~SPACE[data], offsets)
+            doc, _, _, _, folded = _full_lines(data, offsets, starts, ends)
+            order, again = _order(doc, folded)
+            heads = order[~again]
+            bounds = np.searchsorted(doc[heads], np.arange(len(part) + 1)).astype(np.int32)
+            lines = pa.ListArray.from_arrays(pa.array(bounds), pa.array(folded[heads].view(np.int64)))
+            yield part.drop_columns(["text"]).append_column("lines", lines)
+
+
+def _without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """The texts without the given lines and their line breaks."""
+    text_ends = offsets[np.searchsorted(offsets, starts, "right")]
+    edges = np.zeros(len(data) + 2, np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, np.minimum(ends + 1, text_ends), -1)
+    stays = np.cumsum(edges[: len(data)]) == 0
+    # A last line has no break after it, so the one before it goes.
+    left, cut = np.flatnonzero(stays), text_ends[ends == text_ends]
+    before = np.searchsorted(left, cut) - 1
+    begin = offsets[np.searchsorted(offsets, cut) - 1]
+    before, begin = before[before >= 0], begin[before >= 0]
+    stays[left[before][left[before] >= begin]] = False
+    kept = np.concatenate([[0], np.cumsum(stays)])[offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(kept), pa.py_buffer(data[stays]))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of each text, and the text without the lines whose hashes ``common`` holds."""
     for batch in batches:
         for part, data, offsets in text_slices(batch):
             docs = np.arange(len(part))
@@ -65,30 +111,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word_doc = np.repeat(docs, n_words)
             repeated = _repeat_words(span_hashes(prefix_hashes(data), starts, ends), word_doc, 5)
 
-            line_starts, line_ends, line_bounds = runs(_LINE[data], offsets)
-            first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
-            full = last > first  # lines with a word
-            line_doc = np.repeat(docs, np.diff(line_bounds))[full]
-            exact = span_hashes(prefix_hashes(data), line_starts[full], line_ends[full])
-            _, again = _order(line_doc, exact)
-            n_dup = np.bincount(line_doc[_order(line_doc, exact)[0]][again], minlength=len(docs))
-
-            # Lines across documents: from the first word to the last, folded; each once per document.
-            folded = span_hashes(prefix_hashes(_FOLD[data]), starts[first[full]], ends[last[full] - 1]).view(np.int64)
-            order, again = _order(line_doc, folded)
-            heads = np.flatnonzero(~again)
-            words = np.add.reduceat((last - first)[full][order], heads) if len(heads) else heads
-            lines = pa.StructArray.from_arrays([pa.array(folded[order][heads]), pa.array(words.astype(np.int64))], ["line", "words"])
-            line_offsets = np.searchsorted(line_doc[order][heads], np.arange(len(docs) + 1)).astype(np.int32)
+            line_doc, line_starts, line_ends, line_words, folded = _full_lines(data, offsets, starts, ends)
+            order, again = _order(line_doc, span_hashes(prefix_hashes(data), line_starts, line_ends))
+            n_dup = np.bincount(line_doc[order][again], minlength=len(docs))
+
+            common = part["common"]
+            common_doc = np.repeat(docs, pc.fill_null(pc.list_value_length(common), 0).to_numpy(zero_copy_only=False))
+            own = lambda hashes, doc: hashes + mix(doc.astype(np.uint64) + np.uint64(1))
+            lost = np.isin(own(folded, line_doc), own(common.flatten().to_numpy(zero_copy_only=False).view(np.uint64), common_doc))
+            text = _without(data, offsets, line_starts[lost], line_ends[lost])
+            counts = [
+                n_words, _sums(inside & ~_CONTINUES[data], offsets), _sums(_SYMBOL[data], offsets), n_dup,
+                np.bincount(word_doc[repeated], minlength=len(docs)),
+                np.bincount(line_doc[lost], line_words[lost], len(docs)),
+            ]
             yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"], part["host"], pa.array(n_words.astype(np.int64)),
-                    pa.array(_sums(inside & ~_CONTINUES[data], offsets)), pa.array(_sums(_SYMBOL[data], offsets)),
-                    pa.array(n_dup.astype(np.int64)),
-                    pa.array(np.bincount(word_doc[repeated], minlength=len(docs)).astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(line_offsets), lines),
-                ],
-                ["doc_id", "host", *_COUNTS, "lines"],
+                [part["doc_id"], pc.if_else(part["text"].is_valid(), text, None), *(pa.array(c.astype(np.int64)) for c in counts)],
+                ["doc_id", "text", *_COUNTS, "n_boilerplate_words"],
             )
 
 
@@ -101,7 +140,7 @@ def line_quality(
     max_line_share: float = 0.01,
     min_words_left: float = 0.3,
 ) -> DataFrame:
-    """Judge documents by their own words and by lines that their host repeats.
+    """Take out the lines that a host repeats, and judge documents by their words and by what is left.
 
     A line is over the limit when it stands in more than ``max_line_docs``
     documents of its host and in more than ``max_line_share`` of them.  Lines
@@ -109,14 +148,17 @@ def line_quality(
     is rejected if less than ``min_words_left`` of its words remain without
     those lines, or if it fails the rules on its own words.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_boilerplate_words, base_failed and kept.  Null and empty
-    texts have no words and fail.  Null is a host like any other.  Rows that
-    repeat an id count as documents of their own but share their lost lines.
+    Returns doc_id, text (without those lines), n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed and kept.  The
+    counts are those of the whole text.  Null and empty texts have no words and
+    fail.  Null is a host like any other.  Rows that repeat an id count as
+    documents of their own.
     """
-    measured = stored(docs.select("doc_id", F.col(host).alias("host"), "text").mapInArrow(_measure, _SCHEMA))
-    lines = measured.select("doc_id", "host", F.inline("lines"))
-    sizes = measured.groupBy("host").agg(F.count("*").alias("host_docs"))
+    # The lines that go depend on host and text alone, so rows need no id of their own.
+    keyed = docs.select("doc_id", F.col(host).alias("host"), "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
+    sets = stored(keyed.drop("doc_id").mapInArrow(_line_sets, "host string, text_key binary, lines array<long>"))
+    lines = sets.select("host", "text_key", F.explode("lines").alias("line"))
+    sizes = sets.groupBy("host").agg(F.count("*").alias("host_docs"))
     often = lines.groupBy("host", "line").agg(F.count("*").alias("line_docs")).filter(F.col("line_docs") > max_line_docs)
     often = (
         often.withColumnRenamed("host", "line_host")
@@ -124,19 +166,16 @@ def line_quality(
         .filter(F.col("line_docs") > max_line_share * F.col("host_docs"))
         .select("line_host", F.col("line").alias("common_line"))
     )
-    lost = (
+    lost = stored(
         lines.join(often, F.col("host").eqNullSafe(F.col("line_host")) & (F.col("line") == F.col("common_line")))
-        .groupBy(F.col("doc_id").alias("lost_id"))
-        .agg(F.sum("words").alias("lost_words"))
+        .groupBy(F.col("host").alias("lost_host"), F.col("text_key").alias("lost_key"))
+        .agg(F.collect_set("line").alias("common"))
+    )
+    measured = (
+        keyed.join(lost, F.col("host").eqNullSafe(F.col("lost_host")) & (F.col("text_key") == F.col("lost_key")), "left")
+        .select("doc_id", "text", "common")
+        .mapInArrow(_measure, _SCHEMA)
     )
-    boilerplate = F.least("n_words", F.coalesce("lost_words", F.lit(0)))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (
-        measured.drop("lines", "host")
-        .join(lost, F.col("doc_id") == F.col("lost_id"), "left")
-        .withColumn("n_boilerplate_words", boilerplate)
-        .drop("lost_id", "lost_words")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (left >= min_words_left * F.col("n_words")))
-    )
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (left >= min_words_left * F.col("n_words")))

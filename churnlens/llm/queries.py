@@ -65,7 +65,7 @@ def duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
 
 def line_quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Word and line counts of every document, and whether it is kept."""
-    return line_quality(_documents(spark, base))
+    return line_quality(_documents(spark, base)).drop("text")
 
 
 def piece_segmentation(spark: SparkSession, base: str) -> DataFrame:

@@ -70,6 +70,16 @@ def test_documents_made_of_lines_common_in_their_host_go(spark):
     assert list(rows.kept) == [False] * 15 + [True] * 15
 
 
+def test_lines_common_in_their_host_are_taken_out(spark):
+    frames = ["{}", "Menu 1\n{}", "{}\n menu 2 ", "{}\n\nMENU 3\nmenu 4\n", "menu 5\n{}\nmenu 6\nend é\nmenu 7", "menu 8", "menu 9\n\nmenu 9"]
+    texts = [f.format(prose(i, 20)) for i in range(4) for f in frames] + [None, ""]
+    rows = line_quality(documents(spark, texts, ("a",))).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows, strict=True):
+        left = text and "\n".join(x for x in text.split("\n") if not re.fullmatch(r"\s*menu \d\s*", x.lower()))
+        assert row.text == left
+        assert row.n_boilerplate_words == len(words(text)) - len(words(left))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = prose(9, 200).split()
     near = [" ".join(base[:i] + [f"new{i}"] + base[i + 1 :]) for i in range(0, 200, 4)]
