@@ -137,16 +137,15 @@ def line_quality(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     max_line_docs: int = 10,
-    max_line_share: float = 0.01,
     min_words_left: float = 0.3,
 ) -> DataFrame:
     """Take out the lines that a host repeats, and judge documents by their words and by what is left.
 
     A line is over the limit when it stands in more than ``max_line_docs``
-    documents of its host and in more than ``max_line_share`` of them.  Lines
-    are compared without outer white space, case of A-Z and digits.  A document
-    is rejected if less than ``min_words_left`` of its words remain without
-    those lines, or if it fails the rules on its own words.
+    documents of its host, however many others the host has.  Lines are compared
+    without outer white space, case of A-Z and digits.  A document is rejected if
+    less than ``min_words_left`` of its words remain without those lines, or if
+    it fails the rules on its own words.
 
     Returns doc_id, text (without those lines), n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed and kept.  The
@@ -158,14 +157,8 @@ def line_quality(
     keyed = docs.select("doc_id", F.col(host).alias("host"), "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
     sets = stored(keyed.drop("doc_id").mapInArrow(_line_sets, "host string, text_key binary, lines array<long>"))
     lines = sets.select("host", "text_key", F.explode("lines").alias("line"))
-    sizes = sets.groupBy("host").agg(F.count("*").alias("host_docs"))
     often = lines.groupBy("host", "line").agg(F.count("*").alias("line_docs")).filter(F.col("line_docs") > max_line_docs)
-    often = (
-        often.withColumnRenamed("host", "line_host")
-        .join(sizes, F.col("line_host").eqNullSafe(F.col("host")))
-        .filter(F.col("line_docs") > max_line_share * F.col("host_docs"))
-        .select("line_host", F.col("line").alias("common_line"))
-    )
+    often = often.select(F.col("host").alias("line_host"), F.col("line").alias("common_line"))
     lost = stored(
         lines.join(often, F.col("host").eqNullSafe(F.col("line_host")) & (F.col("line") == F.col("common_line")))
         .groupBy(F.col("host").alias("lost_host"), F.col("text_key").alias("lost_key"))

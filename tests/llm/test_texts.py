@@ -80,6 +80,13 @@ def test_lines_common_in_their_host_are_taken_out(spark):
         assert row.n_boilerplate_words == len(words(text)) - len(words(left))
 
 
+def test_common_lines_stay_common_as_their_host_grows(spark):
+    menu = "home about contact privacy terms help jobs press and more"
+    for others in (0, 1500):
+        docs = documents(spark, [menu] * 11 + [f"text {prose(i, 12)}" for i in range(others)], ("a",))
+        assert line_quality(docs).filter("doc_id < 11").agg(F.max("kept"), F.max("text")).first() == (False, "")
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = prose(9, 200).split()
     near = [" ".join(base[:i] + [f"new{i}"] + base[i + 1 :]) for i in range(0, 200, 4)]
