@@ -38,10 +38,14 @@ def water_fill(sources: DataFrame, max_epochs: float) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, cycle: int = 3, max_epochs: float = 3.0, seed: int = 1, buckets: int = 4096
+    docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = 3.0, seed: int = 1, buckets: int = 4096
 ) -> DataFrame:
     """How often a mix takes each document, so that sources meet their target sizes.
 
+    ``weights`` has a source and its weight in each row; weights of a repeated
+    source add up, and a source without one is not taken.  If it is absent, the
+    sources have ``cycled_weights``.
+
     The size of a document is its number of words.  A source is repeated whole
     as often as its target allows; the rest is filled with documents in a
     seeded order up to the one at which the target is reached.  The order is
@@ -61,8 +65,9 @@ def mix_sources(
     )
     by_bucket = stored(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")))
     sources = stored(by_bucket.groupBy("source").agg(F.sum("bucket_size").alias("source_size")))
-    weights = cycled_weights(sources.select("source"), cycle).withColumnRenamed("source", "weighted")
-    weighted = sources.join(weights, F.col("source").eqNullSafe(F.col("weighted"))).drop("weighted")
+    weights = cycled_weights(sources.select("source")) if weights is None else weights
+    given = weights.groupBy(F.col("source").alias("weighted")).agg(F.sum("weight").cast("double").alias("weight"))
+    weighted = sources.join(given, F.col("source").eqNullSafe(F.col("weighted")), "left").drop("weighted").fillna(0.0, ["weight"])
     targets = water_fill(stored(weighted), max_epochs)
 
     epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

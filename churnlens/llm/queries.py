@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.mixing import mix_sources
+from churnlens.llm.mixing import cycled_weights, mix_sources
 from churnlens.llm.pieces import decode_pieces, encode_pieces
 from churnlens.llm.privacy import replace_personal_data
 from churnlens.llm.quality import line_quality
@@ -37,7 +37,8 @@ def held_out(doc_id: str) -> Column:
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document a mix of sources by weight takes."""
-    mix = mix_sources(_documents(spark, base))
+    docs = _documents(spark, base)
+    mix = mix_sources(docs, cycled_weights(docs.select("source").distinct()))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -36,9 +36,13 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of its source takes it; rows that share an id and source are taken alike."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")).agg(F.max("copies").alias("mixed_copies"))
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """Each document as often as the mix of its source takes it; rows that share an id and source are taken alike.
+
+    Without ``weights`` all sources weigh the same, so a new one does not shift the others.
+    """
+    weights = docs.select("source").distinct().withColumn("weight", F.lit(1.0)) if weights is None else weights
+    copies = mix_sources(docs, weights).groupBy(F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source")).agg(F.max("copies").alias("mixed_copies"))
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
     taken = docs.join(copies.filter("mixed_copies > 0"), same)
     return taken.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(*docs.columns)

@@ -49,6 +49,13 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(spark):
     assert rows.taken.sum() == mix_sources(docs).agg(F.sum("taken")).first()[0]
 
 
+def test_mix_follows_given_weights(spark):
+    docs = documents(spark, [prose(i, 20) for i in range(400)], ("a", "b", None, "d"))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), (None, 5.0), ("unused", 9.0)], "source string, weight double")
+    targets = {r.source: r.target for r in mix_sources(docs, weights).select("source", "target").distinct().collect()}
+    assert targets == pytest.approx({"a": 1000, "b": 2000, None: 5000, "d": 0})
+
+
 def test_line_quality_counts_match_a_plain_count(spark):
     texts = odd_texts() + ["a b c d e f a b c d e", "# | <x>\n# | <x>"]
     rows = line_quality(documents(spark, texts)).toPandas().set_index("doc_id")
