@@ -88,14 +88,16 @@ def chosen_paths(sketches: DataFrame, runs_: int, splits: int, small: int, max_d
                 F.xxhash64("path", coordinate, F.element_at("sketch", coordinate.cast("int"))).alias("path"),
             )
         )
+        # Two sums of independent 64-bit hashes tell buckets with different texts apart.
+        members = [F.sum(F.xxhash64(*seed, "rep").cast("decimal(20,0)")).alias(f"members_{len(seed)}") for seed in ([], [F.lit(1)])]
         sizes = (
             dealt.groupBy("path")
-            .agg(F.count("*").alias("bucket_rows"), F.sum(F.xxhash64("rep").bitwiseAND(2**40 - 1)).alias("members"), F.max("above").alias("above_rows"))
+            .agg(F.count("*").alias("bucket_rows"), *members, F.max("above").alias("above_rows"))
             .filter("bucket_rows > 1")
         )
         done = (F.col("bucket_rows") <= small) | (F.lit(depth) == max_depth) | F.coalesce(2 * F.col("bucket_rows") > F.col("above_rows"), F.lit(False))
         sizes = stored(sizes.withColumn("done", done))
-        once = sizes.filter("done").groupBy("bucket_rows", "members").agg(F.min("path").alias("path"))
+        once = sizes.filter("done").groupBy("bucket_rows", "members_0", "members_1").agg(F.min("path").alias("path"))
         leaves.append(dealt.select("rep", "path").join(once.select("path", "bucket_rows"), "path"))
         large = sizes.filter("not done").select("path", "bucket_rows")
         if large.isEmpty():

@@ -3,6 +3,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from churnlens.llm.pieces import decode_pieces, encode_pieces
 from churnlens.llm.quality import line_quality
 from churnlens.llm.repeats import remove_repeats, repeated_spans
 from churnlens.llm.sharding import shard_by_size
-from churnlens.llm.shingles import near_duplicates
+from churnlens.llm.shingles import chosen_paths, near_duplicates
 from llm.corpora import SCHEMA, documents, odd_texts, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,6 +110,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(near_duplicates(docs.unionByName(docs)).collect()) == len(texts)
 
 
+def test_buckets_with_an_equal_sum_of_short_hashes_both_stay(spark):
+    short = spark.range(6000).select(F.xxhash64("id").bitwiseAND(2**40 - 1)).toPandas().to_numpy().ravel()
+    one, two = np.triu_indices(len(short), 1)
+    sums = short[one] + short[two]
+    order = np.argsort(sums)
+    at = np.flatnonzero(np.diff(sums[order]) == 0)[0]
+    pairs = [(int(one[i]), int(two[i])) for i in order[at : at + 2]]
+    sketches = spark.createDataFrame([(i, [k] * 32) for k, pair in enumerate(pairs) for i in pair], "rep long, sketch array<int>")
+    assert {r.rep for r in chosen_paths(sketches, 3, 2, 256, 4).collect()} == {i for pair in pairs for i in pair}
+
+
 @pytest.mark.parametrize("common", [2000, 1])
 def test_repeated_strings_are_removed_exactly(spark, common, monkeypatch):
     monkeypatch.setattr(repeated_spans, "__defaults__", (200, common))
