@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,12 @@ from churnlens.llm.pieces import decode_pieces, encode_pieces
 from churnlens.llm.privacy import replace_personal_data
 from churnlens.llm.quality import line_quality
 from churnlens.llm.repeats import remove_repeats
+from churnlens.llm.rules import score_quality, train_quality
 from churnlens.llm.sharding import shard_by_size
 from churnlens.llm.shingles import near_duplicates
+from churnlens.llm.storage import stored
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
+from churnlens.llm.vectorcodes import compress_vectors
 from churnlens.llm.vectors import near_vectors
 
 #: Personal data keeps its surrogates as long as this key stays the same.
@@ -90,3 +94,22 @@ def size_shards(spark: SparkSession, base: str) -> DataFrame:
     return shards.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document by rules that have not seen the held-out fifth of them."""
+    docs, labels = _documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_quality(docs, labels.filter(~unseen))
+    return score_quality(docs, model).select("doc_id", unseen.alias("held_out"), "score", "predicted")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """An eight-byte code of every embedding, with its error and that of its label."""
+    codes, books = compress_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
+    codes = stored(codes)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
