@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.mixing import cycled_weights, mix_sources
+from churnlens.llm.phrases import collocations
 from churnlens.llm.pieces import decode_pieces, encode_pieces
 from churnlens.llm.privacy import replace_personal_data
 from churnlens.llm.quality import line_quality
@@ -96,6 +97,11 @@ def size_shards(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(_documents(spark, base))
+
+
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document by rules that have not seen the held-out fifth of them."""
     docs, labels = _documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet")
