@@ -13,7 +13,7 @@ import argparse
 import json
 import logging
 
-from churnlens.operators.tuning import CLUSTER_PRESET, LOCAL_PRESET
+from churnlens.operators.tuning import CLUSTER_PRESET, LOCAL_PRESET, QUICK_PRESET
 from churnlens.plans.features import run_feature_job
 from churnlens.plans.serving import request_scoring_batch
 from churnlens.plans.training import run_training_job
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     t.add_argument("--features", required=True, help="stored feature table")
     t.add_argument("--output", required=True, help="folder for models and the run table")
     t.add_argument("--experiment", default="churn")
-    t.add_argument("--preset", default="local", choices=["local", "cluster"])
+    t.add_argument("--preset", default="local", choices=["quick", "local", "cluster"])
 
     s = sub.add_parser("score", help="answer every logged scoring request")
     s.add_argument("--input", required=True, help="folder holding score_requests")
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         counts = run_feature_job(spark, args.input, args.output, args.format, dict(s.split("=", 1) for s in args.source))
         print(json.dumps(counts))
     elif args.command == "train":
-        preset = CLUSTER_PRESET if args.preset == "cluster" else LOCAL_PRESET
+        preset = {"quick": QUICK_PRESET, "local": LOCAL_PRESET, "cluster": CLUSTER_PRESET}[args.preset]
         run = run_training_job(spark, args.features, args.output, args.experiment, preset)
         print(json.dumps(run.first().asDict()))
     else:

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -128,6 +129,31 @@ def fit_weighted(rows: DataFrame, params: BoostParams, max_bins: int = 32) -> Pi
     return make_pipeline(boosted_trees(params, max_bins)).fit(rows)
 
 
+def first_trees(model: PipelineModel, n: int) -> GBTClassificationModel:
+    """The classifier as it stood after its first ``n`` trees: the same as a separate fit of ``n`` trees."""
+    gbt = model.stages[-1]
+    gateway = SparkContext._active_spark_context._gateway
+    jvm, own = gateway.jvm.org.apache.spark.ml, gbt._java_obj
+    trees, weights = gateway.new_array(jvm.regression.DecisionTreeRegressionModel, n), gateway.new_array(gateway.jvm.double, n)
+    all_trees, all_weights = own.trees(), own.treeWeights()
+    for i in range(n):
+        trees[i], weights[i] = all_trees[i], all_weights[i]
+    return GBTClassificationModel(jvm.classification.GBTClassificationModel(own.uid(), trees, weights, own.numFeatures(), own.numClasses()))
+
+
+def staged_margins(model: PipelineModel, rows: DataFrame, stages: list[int]) -> DataFrame:
+    """``rows`` scored after each number of trees in ``stages``, one row per row and stage.
+
+    Adds ``n_estimators`` and ``margin``; the rows are read once for all stages.
+    """
+    scored = model.stages[0].transform(rows)
+    for n in stages:
+        stage = first_trees(model, n).setRawPredictionCol(f"_after_{n}").setPredictionCol("").setProbabilityCol("")
+        scored = stage.transform(scored)
+    pairs = [F.struct(F.lit(n).alias("n_estimators"), vector_to_array(f"_after_{n}")[1].alias("margin")) for n in stages]
+    return scored.select(*rows.columns, F.inline(F.array(*pairs)))
+
+
 def margin() -> Column:
     """The raw score (margin) of a GBT prediction."""
     return vector_to_array(F.col("rawPrediction"))[1]
@@ -136,14 +162,3 @@ def margin() -> Column:
 def churn_probability() -> Column:
     """The probability of churn of a prediction."""
     return vector_to_array(F.col("probability"))[1]
-
-
-def model_params(model: PipelineModel) -> BoostParams:
-    """The grid parameters of a fitted pipeline's classifier."""
-    gbt = model.stages[-1]
-    return BoostParams(
-        n_estimators=int(gbt.getOrDefault("maxIter")),
-        max_depth=int(gbt.getOrDefault("maxDepth")),
-        learning_rate=float(gbt.getOrDefault("stepSize")),
-        subsample=float(gbt.getOrDefault("subsamplingRate")),
-    )

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import FEATURE_COLUMNS
@@ -31,21 +32,21 @@ from churnlens.operators.boosting import (
     training_rows,
 )
 from churnlens.operators.evaluation import binned_roc_auc, confusion_counts, roc_auc, roc_auc_by
-from churnlens.operators.sampling import keyed_fold, keyed_part, random_part, split, with_keyed_folds
+from churnlens.operators.sampling import keyed_fold, keyed_part, random_part, split
 from churnlens.operators.tuning import (
     CLUSTER_PRESET,
-    GRID_KEYS,
-    LOCAL_GRID,
     LOCAL_PRESET,
+    QUICK_PRESET,
     TuningPreset,
+    best_of,
     best_params,
+    fold_scores,
     grid_scores,
-    tune,
 )
 from churnlens.plans.features import build_features, default_feature_path, feature_job, run_feature_job
 from churnlens.plans.reports import feature_profile_of, incomplete_report_of
-from churnlens.session import work_dir
-from churnlens.sources.models import log_run, save_model
+from churnlens.session import lasting_dir, work_dir
+from churnlens.sources.models import load_model, log_run, save_model
 from churnlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -227,37 +228,50 @@ def gender_only_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
 # --- grid search --------------------------------------------------------------
 
 
-def tuned_run(spark: SparkSession, base: str, grid: dict, k: int, parallelism: int):
-    """Cross-validate ``grid`` over keyed folds of the complete training rows; return (model, test rows)."""
-    f = feature_job(spark, base)
-    train, test, _ = _split_rows(f)
-    cv = tune(with_keyed_folds(train, k), grid, k, parallelism)
-    return cv, test
+@dataclass(frozen=True)
+class Search:
+    """A finished grid search and the complete rows that it worked on."""
 
+    scores: DataFrame
+    train: DataFrame
+    test: DataFrame
 
-def grid_search_scores(
-    spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
-) -> DataFrame:
-    """Mean and standard deviation of fold ROC AUC for every grid point (default: local grid)."""
-    cv, _ = tuned_run(spark, base, grid, k, parallelism)
-    return grid_scores(spark, cv).drop("grid_index")
+    def model(self) -> PipelineModel:
+        """The best grid point refitted on all training rows."""
+        return fit_weighted(self.train, best_params(self.scores))
 
 
-def best_of(scores: DataFrame) -> DataFrame:
-    """The grid point with the highest mean AUC; the earlier point wins a tie."""
-    return (
-        scores.orderBy(F.col("mean_auc").desc(), F.col("grid_index").asc())
-        .limit(1)
-        .select(*GRID_KEYS, "mean_auc")
-    )
+def search_of(train: DataFrame, test: DataFrame, preset: TuningPreset, store: str) -> Search:
+    """Cross-validate ``preset`` over the keyed folds of prepared training rows."""
+    scores = fold_scores(train, preset.grid, preset.folds, store, preset.parallelism)
+    return Search(grid_scores(scores, preset.grid, preset.folds), train, test)
 
 
-def best_grid_point(
-    spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
-) -> DataFrame:
+def _stored_parts(features: DataFrame, part: Column, folds: int) -> tuple[DataFrame, DataFrame]:
+    """Complete rows of the training and test part with their class weight and fold, stored for many passes."""
+    work_dir(features.sparkSession)  # checkpoints go to the shared folder
+    rows = training_rows(features, scale_pos_weight(features)).withColumn("part", part).withColumn("fold", keyed_fold(folds)).checkpoint()
+    return rows.filter("part = 'train'"), rows.filter("part = 'test'")
+
+
+def grid_search(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET, store: str | None = None) -> Search:
+    """Search over the keyed training part of the feature table.
+
+    Scores of finished fits are kept under ``store`` (default: a folder that
+    later sessions find again), so the jobs below share one search.
+    """
+    train, test = _stored_parts(feature_job(spark, base), keyed_part(), preset.folds)
+    return search_of(train, test, preset, store or f"{lasting_dir(spark)}/searches")
+
+
+def grid_search_scores(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET) -> DataFrame:
+    """Mean and standard deviation of fold ROC AUC for every grid point."""
+    return grid_search(spark, base, preset).scores.drop("grid_index")
+
+
+def best_grid_point(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET) -> DataFrame:
     """The winning parameters of the cross-validated grid."""
-    cv, _ = tuned_run(spark, base, grid, k, parallelism)
-    return best_of(grid_scores(spark, cv))
+    return best_of(grid_search(spark, base, preset).scores)
 
 
 def holdout_of(model: PipelineModel, test: DataFrame) -> DataFrame:
@@ -270,19 +284,15 @@ def holdout_of(model: PipelineModel, test: DataFrame) -> DataFrame:
     )
 
 
-def holdout_predictions(
-    spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
-) -> DataFrame:
+def holdout_predictions(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET) -> DataFrame:
     """The winning model, refitted on all complete training rows, scored on the test rows."""
-    cv, test = tuned_run(spark, base, grid, k, parallelism)
-    return holdout_of(cv.bestModel, test)
+    search = grid_search(spark, base, preset)
+    return holdout_of(search.model(), search.test)
 
 
-def holdout_confusion_counts(
-    spark: SparkSession, base: str, grid: dict = LOCAL_GRID, k: int = DEFAULT_FOLDS, parallelism: int = 6
-) -> DataFrame:
+def holdout_confusion_counts(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET) -> DataFrame:
     """Confusion counts of the winning model's classes on the test rows."""
-    return confusion_counts(holdout_predictions(spark, base, grid, k, parallelism))
+    return confusion_counts(holdout_predictions(spark, base, preset))
 
 
 # --- the training job -----------------------------------------------------------
@@ -294,7 +304,7 @@ def run_training_job(
     out_dir: str,
     experiment: str,
     preset: TuningPreset = LOCAL_PRESET,
-    seed: int = 42,
+    seed: int | None = 42,
 ) -> DataFrame:
     """Tune, refit, evaluate and store the weighted churn classifier; record the run.
 
@@ -302,73 +312,66 @@ def run_training_job(
     before splitting and before incomplete rows are dropped (the job fails
     without positives).  Rows with a NULL label or an incomplete feature are
     left out and counted as ``dropped_rows``.  The rest is split 80/20 at
-    random with ``seed``; the grid is cross-validated on the 80% part over
-    keyed folds, the winner is refitted on that part and scored on the 20%
-    part.  The fitted pipeline (assembly and classifier) is saved as one
-    unit under ``out_dir/models/<run_id>`` and a run record is appended to
-    ``out_dir/runs``.  Returns the run record as one row.
+    random with ``seed``, or by hash of the id without one; the grid is
+    cross-validated on the 80% part over keyed folds, the winner is refitted on
+    that part, stored, loaded again and scored on the 20% part.
+
+    The fitted pipeline (assembly and classifier) is saved as one unit under
+    ``out_dir/models/<run_id>`` and a run record is appended to ``out_dir/runs``.
+    Scores of finished fits are kept under ``out_dir/searches``: a job that was
+    stopped goes on there when it is started again.  Returns the run record as
+    one row.
     """
-    work_dir(spark)  # checkpoints below go to the shared folder
+    out_dir = out_dir.rstrip("/")
     features = read_table(spark, features_path)
-    y = F.col("is_churn")
-    stats = features.agg(
-        F.count_if(y == 0).alias("negatives"),
-        F.count_if(y == 1).alias("positives"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(y.isNotNull() & complete()).alias("usable"),
-    ).first()
-    if not stats.positives:
-        raise ValueError("no positive rows: the class weight is undefined")
-    w = stats.negatives / stats.positives
-    dropped = stats.rows - stats.usable
-    usable = training_rows(features, w)
-    parts = usable.withColumn("part", random_part(seed)).withColumn("fold", keyed_fold(preset.folds)).checkpoint()
-    train = parts.filter(F.col("part") == "train")
-    test = parts.filter(F.col("part") == "test")
-    cv = tune(train, preset.grid, preset.folds, preset.parallelism)
-    best = cv.bestModel
-    auc = roc_auc(best.transform(test).withColumn("_m", margin()), "_m", "label")
+    part = keyed_part() if seed is None else random_part(seed)
+    train, test = _stored_parts(features, part, preset.folds)
+    search = search_of(train, test, preset, f"{out_dir}/searches")
     run_id = uuid.uuid4().hex
-    model_path = f"{out_dir.rstrip('/')}/models/{run_id}"
-    save_model(best, model_path)
-    params = best_params(cv).as_dict()
+    model_path = f"{out_dir}/models/{run_id}"
+    save_model(search.model(), model_path)
+    auc = roc_auc(load_model(model_path).transform(test).withColumn("_m", margin()), "_m", "label")
+    counts = {"train_rows": train.count(), "test_rows": test.count()}
+    counts["dropped_rows"] = features.count() - sum(counts.values())
+    params = best_params(search.scores).as_dict()
     logged = {k: float(params[k]) for k in preset.logged}
     log_run(
         spark,
-        f"{out_dir.rstrip('/')}/runs",
+        f"{out_dir}/runs",
         run_id=run_id,
         experiment=experiment,
         params=logged,
         metrics={"auc_on_test_set": float(auc) if auc is not None else float("nan")},
         model_path=model_path,
-        dropped_rows=int(dropped),
+        dropped_rows=counts["dropped_rows"],
         created_at=dt.datetime.now(dt.timezone.utc),
     )
-    log.info("run %s: %s auc_on_test_set=%s dropped_rows=%d", run_id, logged, auc, dropped)
-    cols = [("run_id", "string", run_id)]
+    log.info("run %s: %s auc_on_test_set=%s %s", run_id, logged, auc, counts)
     types = {"n_estimators": "int", "max_depth": "int", "learning_rate": "double", "subsample": "double"}
-    for k in preset.logged:
-        cols.append((k, types[k], params[k]))
-    cols += [("auc_on_test_set", "double", auc), ("dropped_rows", "bigint", int(dropped))]
-    schema = ", ".join(f"{n} {t}" for n, t, _ in cols)
-    return spark.createDataFrame([tuple(v for _, _, v in cols)], schema)
+    cols = [("run_id", "string", run_id), *((k, types[k], params[k]) for k in preset.logged), ("auc_on_test_set", "double", auc)]
+    cols += [(k, "bigint", n) for k, n in counts.items()]
+    return spark.createDataFrame([tuple(v for _, _, v in cols)], ", ".join(f"{n} {t}" for n, t, _ in cols))
 
 
 def training_job(
-    spark: SparkSession, base: str, preset: TuningPreset = LOCAL_PRESET, experiment: str = "churn"
+    spark: SparkSession, base: str, preset: TuningPreset = LOCAL_PRESET, experiment: str = "churn", seed: int | None = 42
 ) -> DataFrame:
     """Build the feature table under ``base``, then run the training job on it."""
     features_path = default_feature_path(spark, base)
     run_feature_job(spark, base, features_path)
-    return run_training_job(spark, features_path, f"{work_dir(spark)}/training", experiment, preset)
+    return run_training_job(spark, features_path, f"{lasting_dir(spark)}/training", experiment, preset, seed)
 
 
 def training_job_local(spark: SparkSession, base: str) -> DataFrame:
     """The training job with the local grid (54 points, 4 folds)."""
-    return training_job(spark, base, LOCAL_PRESET)
+    return training_job(spark, base, LOCAL_PRESET).drop("train_rows", "test_rows")
 
 
 def training_job_cluster(spark: SparkSession, base: str) -> DataFrame:
     """The training job with the cluster grid (72 points, 3 folds)."""
-    return training_job(spark, base, CLUSTER_PRESET)
+    return training_job(spark, base, CLUSTER_PRESET).drop("train_rows", "test_rows")
+
 
+def training_job_small(spark: SparkSession, base: str, preset: TuningPreset = QUICK_PRESET) -> DataFrame:
+    """The training job on reproducible splits, with a grid small enough to try new features."""
+    return training_job(spark, base, preset, "quick", seed=None)

@@ -1,11 +1,16 @@
 """The training job end to end on a one-point grid, and the quality of the baseline model."""
 
+from dataclasses import replace
+
 import pytest
 from frames import data_dir
 from pyspark.sql import functions as F
 
+from churnlens import FEATURE_COLUMNS
+from churnlens.operators import tuning
+from churnlens.operators.boosting import BoostParams, fit_weighted, margin
 from churnlens.operators.evaluation import roc_auc_by
-from churnlens.operators.tuning import GRID_KEYS, LOCAL_PRESET, TuningPreset, grid_points
+from churnlens.operators.tuning import GRID_KEYS, LOCAL_PRESET, TuningPreset, best_of, fold_scores, grid_points
 from churnlens.plans import training
 from churnlens.plans.features import run_feature_job
 from churnlens.sources.models import load_run_model, read_runs
@@ -31,7 +36,7 @@ def test_training_job_stores_model_and_run(spark, tmp_path):
     run_feature_job(spark, base, fpath)
     out = training.run_training_job(spark, fpath, str(tmp_path / "out"), "test", TINY)
     row = out.first()
-    assert out.columns == ["run_id", "n_estimators", "max_depth", "learning_rate", "subsample", "auc_on_test_set", "dropped_rows"]
+    assert out.columns == ["run_id", "n_estimators", "max_depth", "learning_rate", "subsample", "auc_on_test_set", "train_rows", "test_rows", "dropped_rows"]
     assert row.n_estimators in (3, 5) and 0.0 <= row.auc_on_test_set <= 1.0
     feats = spark.read.parquet(fpath)
     complete_labelled = training_rows_count = feats.filter(F.col("is_churn").isNotNull()).dropna().count()
@@ -57,21 +62,17 @@ def test_baseline_model_quality_and_round_auc(spark):
     assert rounds[-1].auc == pytest.approx(auc, abs=1e-12)
 
 
-def test_grid_laws_on_a_small_grid(spark):
-    grid = {"n_estimators": [3, 6], "max_depth": [2], "learning_rate": [0.1], "subsample": [1.0]}
+def test_grid_laws_on_a_small_grid(spark, tmp_path):
     base = data_dir("sf0.01")
-    cv, test = training.tuned_run(spark, base, grid, 3, 4)
-    from churnlens.operators.tuning import grid_scores
-
-    scores = grid_scores(spark, cv)
-    rows = scores.orderBy("grid_index").collect()
-    assert [(r.n_estimators, r.max_depth) for r in rows] == [(3, 2), (6, 2)]
+    search = training.grid_search(spark, base, replace(TINY, folds=3), str(tmp_path))
+    rows = search.scores.orderBy("grid_index").collect()
+    assert [(r.n_estimators, r.max_depth) for r in rows] == [(3, 2), (5, 2)]
     assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
-    best = training.best_of(scores).first()
+    best = best_of(search.scores).first()
     assert best.mean_auc == max(r.mean_auc for r in rows)
     first_best = next(r for r in rows if r.mean_auc == best.mean_auc)
     assert best.n_estimators == first_best.n_estimators
-    preds = training.holdout_of(cv.bestModel, test)
+    preds = training.holdout_of(search.model(), search.test)
     # No training row appears in the holdout, and probability rises with the raw score.
     train_ids = {r.msno for r in training.keyed_folds(spark, base).select("msno").collect()}
     got = preds.collect()
@@ -81,6 +82,50 @@ def test_grid_laws_on_a_small_grid(spark):
     assert all(r.prediction == (1 if r.probability > 0.5 else 0) for r in got)
 
 
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Made-up training rows whose label depends on two features."""
+    values = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(50)).cast("double").alias(c) for c in FEATURE_COLUMNS]
+    made_up = spark.range(600).select(F.col("id").cast("string").alias("msno"), *values)
+    noisy = F.col("age_cleaned") + F.col("transaction_count") * F.col("is_male") / 25 + F.pmod(F.xxhash64("msno"), F.lit(20)) > 75
+    training.work_dir(spark)
+    return made_up.withColumn("label", noisy.cast("double")).withColumn("weight", F.lit(1.0) + F.col("label")).withColumn("fold", F.expr("int(msno % 3)")).checkpoint()
+
+
+def test_stages_score_like_separate_fits(spark, rows, tmp_path):
+    grid = {"n_estimators": [2, 7, 4], "max_depth": [3], "learning_rate": [0.3], "subsample": [0.7]}
+    found = {(r.n_estimators, r.fold): r.auc for r in fold_scores(rows, grid, 3, str(tmp_path)).collect()}
+    assert len(found) == 9
+    for (n, fold), auc in found.items():
+        alone = fit_weighted(rows.filter(F.col("fold") != fold), BoostParams(n, 3, 0.3, 0.7))
+        scored = alone.transform(rows.filter(F.col("fold") == fold)).withColumn("m", margin())
+        assert roc_auc_by(scored, "m", "label").first().auc == auc
+
+
+def test_stopped_search_goes_on_without_repeating_a_fit(spark, rows, tmp_path, monkeypatch):
+    grid = {"n_estimators": [1, 2], "max_depth": [1, 2], "learning_rate": [0.1], "subsample": [1.0]}
+    fits = []
+
+    def counted(train, params, max_bins):
+        if len(fits) == stop:
+            raise RuntimeError("stopped")
+        fits.append(params)
+        return fit_weighted(train, params, max_bins)
+
+    monkeypatch.setattr(tuning, "fit_weighted", counted)
+    stop = 4
+    with pytest.raises(RuntimeError):
+        fold_scores(rows, grid, 3, str(tmp_path), parallelism=1)
+    stop = None
+    whole = fold_scores(rows, grid, 3, str(tmp_path), parallelism=2)
+    assert len(fits) == 6 and whole.count() == 12
+    assert fold_scores(rows, grid | {"n_estimators": [2]}, 3, str(tmp_path)).count() >= 6 and len(fits) == 6
+    # Other rows and further stages are fitted anew.
+    fold_scores(rows.filter("msno != '5'"), grid | {"max_depth": [1]}, 3, str(tmp_path))
+    fold_scores(rows, grid | {"n_estimators": [3], "max_depth": [1]}, 3, str(tmp_path))
+    assert len(fits) == 12
+
+
 def test_binned_feature_auc_is_close_to_exact(spark):
     base = data_dir("sf0.01")
     exact = {r.feature: r for r in training.feature_auc(spark, base).collect()}
