@@ -172,6 +172,14 @@ def _baseline(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]
     return fit_weighted(train, BASELINE_PARAMS), test
 
 
+def store_baseline_run(spark: SparkSession, base: str, out_dir: str | None = None) -> tuple[str, str]:
+    """Fit the weighted model with fixed parameters, store it and record the run; returns the run table and run id."""
+    out_dir = (out_dir or f"{work_dir(spark)}/baseline").rstrip("/")
+    model, test = _baseline(spark, base)
+    run_id, _ = record_run(spark, out_dir, "baseline", model, test, BASELINE_PARAMS.as_dict())
+    return f"{out_dir}/runs", run_id
+
+
 def weighted_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Fit the weighted model with fixed parameters on the training part; score the test part."""
     model, test = _baseline(spark, base)
@@ -298,6 +306,33 @@ def holdout_confusion_counts(spark: SparkSession, base: str, preset: TuningPrese
 # --- the training job -----------------------------------------------------------
 
 
+def record_run(
+    spark: SparkSession, out_dir: str, experiment: str, model: PipelineModel, test: DataFrame, params: dict,
+    dropped_rows: int = 0, run_id: str | None = None,
+) -> tuple[str, float | None]:
+    """Store a model under ``out_dir/models`` and append its run record to ``out_dir/runs``.
+
+    The test score is that of the stored model, loaded again.  Returns the run id and the score.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    model_path = f"{out_dir}/models/{run_id}"
+    save_model(model, model_path)
+    auc = roc_auc(load_model(model_path).transform(test).withColumn("_m", margin()), "_m", "label")
+    log_run(
+        spark,
+        f"{out_dir}/runs",
+        run_id=run_id,
+        experiment=experiment,
+        params={k: float(v) for k, v in params.items()},
+        metrics={"auc_on_test_set": float(auc) if auc is not None else float("nan")},
+        model_path=model_path,
+        dropped_rows=dropped_rows,
+        created_at=dt.datetime.now(dt.timezone.utc),
+    )
+    log.info("run %s: %s auc_on_test_set=%s dropped_rows=%d", run_id, params, auc, dropped_rows)
+    return run_id, auc
+
+
 def run_training_job(
     spark: SparkSession,
     features_path: str,
@@ -327,26 +362,11 @@ def run_training_job(
     part = keyed_part() if seed is None else random_part(seed)
     train, test = _stored_parts(features, part, preset.folds)
     search = search_of(train, test, preset, f"{out_dir}/searches")
-    run_id = uuid.uuid4().hex
-    model_path = f"{out_dir}/models/{run_id}"
-    save_model(search.model(), model_path)
-    auc = roc_auc(load_model(model_path).transform(test).withColumn("_m", margin()), "_m", "label")
     counts = {"train_rows": train.count(), "test_rows": test.count()}
     counts["dropped_rows"] = features.count() - sum(counts.values())
     params = best_params(search.scores).as_dict()
-    logged = {k: float(params[k]) for k in preset.logged}
-    log_run(
-        spark,
-        f"{out_dir}/runs",
-        run_id=run_id,
-        experiment=experiment,
-        params=logged,
-        metrics={"auc_on_test_set": float(auc) if auc is not None else float("nan")},
-        model_path=model_path,
-        dropped_rows=counts["dropped_rows"],
-        created_at=dt.datetime.now(dt.timezone.utc),
-    )
-    log.info("run %s: %s auc_on_test_set=%s %s", run_id, logged, auc, counts)
+    logged = {k: params[k] for k in preset.logged}
+    run_id, auc = record_run(spark, out_dir, experiment, search.model(), test, logged, counts["dropped_rows"])
     types = {"n_estimators": "int", "max_depth": "int", "learning_rate": "double", "subsample": "double"}
     cols = [("run_id", "string", run_id), *((k, types[k], params[k]) for k in preset.logged), ("auc_on_test_set", "double", auc)]
     cols += [(k, "bigint", n) for k, n in counts.items()]

@@ -75,13 +75,22 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table.rstrip('/')}/{VERSION}={newest}")
 
 
-def _remove_version(spark: SparkSession, table: str, version: int) -> None:
-    """Delete one version folder of ``table`` through the table's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{VERSION}={version}")
+def is_published(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has a complete version."""
+    return any(_versions(spark, table).values())
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote, through its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def remove_version(spark: SparkSession, table: str, version: int) -> None:
+    """Delete one version of ``table`` that the caller published."""
+    remove_folder(spark, f"{table.rstrip('/')}/{VERSION}={version}")
+
+
 def start_published(
     result: DataFrame,
     table: str,
@@ -103,7 +112,7 @@ def start_published(
     def write(batch: DataFrame, batch_id: int) -> None:
         written.append(publish_version(refresh(batch) if refresh else batch, table))
         while len(written) > keep_versions:
-            _remove_version(batch.sparkSession, table, written.pop(0))
+            remove_version(batch.sparkSession, table, written.pop(0))
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

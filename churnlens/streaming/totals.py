@@ -20,7 +20,15 @@ from churnlens.plans.features import (
     with_gender_indicators,
 )
 from churnlens.sources.tables import read_source
-from churnlens.streaming.common import latest_version, publish_version, read_stream, run_to_end, start_published, stream_dirs
+from churnlens.streaming.buckets import BucketedTable, schema_text, start_upserts
+from churnlens.streaming.common import latest_version, publish_version, read_stream, run_to_end, stream_dirs
+
+
+def _published_totals(spark: SparkSession, totals: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Bring the published totals up to date with the stream; only buckets with changed subscribers are written."""
+    table = BucketedTable(spark, output, schema_text(totals))
+    run_to_end(start_upserts(totals, table, checkpoint))
+    return table.read()
 
 
 def payment_totals_stream(
@@ -33,8 +41,7 @@ def payment_totals_stream(
     """Running payment totals per subscriber; returns the latest published totals."""
     ck, out = stream_dirs(spark, "payment_totals", base)
     totals = transaction_features(read_stream(spark, base, "payment_transactions", max_files_per_trigger))
-    run_to_end(start_published(totals, output or out, checkpoint or ck))
-    return latest_version(spark, output or out)
+    return _published_totals(spark, totals, output or out, checkpoint or ck)
 
 
 def usage_totals_stream(
@@ -47,8 +54,7 @@ def usage_totals_stream(
     """Running listening totals per subscriber; returns the latest published totals."""
     ck, out = stream_dirs(spark, "usage_totals", base)
     totals = usage_features(read_stream(spark, base, "user_logs", max_files_per_trigger))
-    run_to_end(start_published(totals, output or out, checkpoint or ck))
-    return latest_version(spark, output or out)
+    return _published_totals(spark, totals, output or out, checkpoint or ck)
 
 
 def combined_totals(payments: DataFrame, logs: DataFrame) -> DataFrame:
@@ -95,15 +101,19 @@ def combined_totals(payments: DataFrame, logs: DataFrame) -> DataFrame:
     return totals
 
 
-def features_from_totals(train: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
-    """The feature table from combined totals, with the feature job's NULL rules."""
+def present_totals(totals: DataFrame) -> DataFrame:
+    """Combined totals with NULLs for the side that a subscriber has no rows on."""
     has_pay, has_use = F.col("_pay_rows") > 0, F.col("_use_rows") > 0
-    masked = totals.select(
+    return totals.select(
         "msno",
         *[F.when(has_pay, F.col(c)).alias(c) for c in PAYMENT_COLUMNS],
         *[F.when(has_use, F.col(c)).alias(c) for c in USAGE_COLUMNS],
     )
-    joined = attach_collapsed(attach(train, masked), clean_members(members))
+
+
+def features_from_totals(train: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """The feature table from combined totals, with the feature job's NULL rules."""
+    joined = attach_collapsed(attach(train, present_totals(totals)), clean_members(members))
     return with_gender_indicators(joined).select(*TABLE_COLUMNS)
 
 
@@ -127,7 +137,6 @@ def feature_table_stream(
         read_stream(spark, base, "payment_transactions", max_files_per_trigger),
         read_stream(spark, base, "user_logs", max_files_per_trigger),
     )
-    kept = f"{output or out}/totals"
-    run_to_end(start_published(totals, kept, checkpoint or ck))
-    publish_version(features_from_totals(train, members, latest_version(spark, kept)), output or out)
+    kept = _published_totals(spark, totals, f"{output or out}/totals", checkpoint or ck)
+    publish_version(features_from_totals(train, members, kept), output or out)
     return latest_version(spark, output or out)

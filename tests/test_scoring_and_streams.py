@@ -1,5 +1,6 @@
 """Scoring keeps every row; streams give the batch result and resume without repeats."""
 
+import glob
 import os
 import shutil
 import subprocess
@@ -17,6 +18,7 @@ from churnlens.sources.models import log_run, save_model
 from churnlens.sources.tables import read_source
 from churnlens.streaming import requests as stream_requests
 from churnlens.streaming import totals as stream_totals
+from churnlens.streaming.common import latest_version
 
 
 @pytest.fixture(scope="module")
@@ -157,9 +159,10 @@ def test_published_versions_are_pruned(spark, tmp_path):
     folder = _split_table(spark, src, str(tmp_path / "live"), "user_logs", 4)
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     got = stream_totals.usage_totals_stream(spark, str(tmp_path / "live"), ck, out, max_files_per_trigger=1)
-    versions = sorted(d for d in os.listdir(out) if d.startswith("version="))
     assert len(os.listdir(folder)) >= 4
-    assert versions == ["version=2", "version=3"]
+    assert sorted(os.listdir(f"{out}/manifests")) == ["version=1", "version=2", "version=3"]
+    current = latest_version(spark, f"{out}/manifests").count()
+    assert current <= len(glob.glob(f"{out}/data/*/bucket=*")) <= 3 * current
     from churnlens.operators.aggregates import usage_features
 
     assert_same_frames(got, usage_features(read_source(spark, src, "user_logs")))
@@ -209,10 +212,12 @@ assert_same_frames(feature_table_stream(spark, live), build_features(spark, live
 
 def test_new_session_continues_a_stream_and_sees_changed_labels(tmp_path):
     live, kept = tmp_path / "live", tmp_path / "kept"
-    shutil.copytree(data_dir("sf0.001"), live)
+    live.mkdir()
+    for name in ["train", "members", "payment_transactions", "user_logs"]:  # contents only: the tables may be read-only
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", live / f"{name}.parquet")
     (live / "user_logs.parquet").rename(tmp_path / "log")
     (live / "user_logs.parquet").mkdir()
-    shutil.copy(tmp_path / "log", live / "user_logs.parquet" / "1.parquet")
+    shutil.copyfile(tmp_path / "log", live / "user_logs.parquet" / "1.parquet")
     tests = os.path.dirname(__file__)
     run = lambda: subprocess.run(
         [sys.executable, "-c", SESSION, str(live), str(kept)], check=True, env={**os.environ, "PYTHONPATH": f"{os.path.dirname(tests)}:{tests}"}
@@ -220,9 +225,8 @@ def test_new_session_continues_a_stream_and_sees_changed_labels(tmp_path):
     run()
     assert os.listdir(kept / "streams" / "feature_table")
     # More logs arrive, and a made-up subscriber without any gets a label.
-    shutil.copy(tmp_path / "log", live / "user_logs.parquet" / "2.parquet")
+    shutil.copyfile(tmp_path / "log", live / "user_logs.parquet" / "2.parquet")
     labels = pd.read_parquet(live / "train.parquet").astype({"is_churn": "Int32"})
-    os.chmod(live / "train.parquet", 0o644)
     pd.concat([labels, pd.DataFrame({"msno": ["made-up-id"], "is_churn": pd.array([1], "Int32")})]).to_parquet(live / "train.parquet", index=False)
     run()
     run()  # nothing new
