@@ -84,74 +84,77 @@ def _is_numeric_kind(kind: Column) -> Column:
     return F.coalesce(kind.rlike(_NUMERIC_KINDS), F.lit(False))
 
 
-def field_value(kind: Column, text: Column, field: str) -> Column:
-    """The accepted value of one present field from its VARIANT kind and text, else NULL."""
-    number = F.when(_is_numeric_kind(kind) & text.rlike(_NUMBER), text)
-    if field in FLOAT_FIELDS:
-        return number.try_cast("double")
+def number_text(value: Column) -> Column:
+    """The text of a present value if it is a number or numeric text, else NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(_is_numeric_kind(F.schema_of_variant(value)) & text.rlike(_NUMBER), text)
+
+
+def whole_number(text: Column) -> Column:
+    """Numeric text as a whole number within 64 bits, else NULL."""
     # The decimal type rounds tiny fractions away, so wholeness is read from the text.
-    double = number.try_cast("double")
-    whole = F.when(number.rlike("[eE]"), double == F.floor(double)).otherwise(~number.rlike(r"\.\d*[1-9]"))
-    dec = F.when(whole, number.try_cast("decimal(38,18)"))
+    double = text.try_cast("double")
+    whole = F.when(text.rlike("[eE]"), double == F.floor(double)).otherwise(~text.rlike(r"\.\d*[1-9]"))
+    dec = F.when(whole, text.try_cast("decimal(38,18)"))
     lo = F.lit(_INT_MIN).cast("decimal(38,0)")
     hi = F.lit(_INT_MAX).cast("decimal(38,0)")
-    as_int = F.when((dec == F.floor(dec)) & dec.between(lo, hi), dec.cast("bigint"))
-    as_bool = F.when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), 1).otherwise(0).cast("bigint"))
-    return F.coalesce(as_bool, as_int)
+    return F.when((dec == F.floor(dec)) & dec.between(lo, hi), dec.cast("bigint"))
+
+
+def truth_number(value: Column) -> Column:
+    """A boolean value as 1 or 0, else NULL."""
+    return F.when(F.schema_of_variant(value) == F.lit("BOOLEAN"), F.try_variant_get(value, "$", "boolean").cast("bigint"))
 
 
 def validate_requests(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
     """Typed fields, ``status`` and ``errors`` of each request body, one row per input row.
 
-    The work is staged in projections that refer to the previous stage's
-    columns by name, so the body is parsed once per row, each field is looked
-    up once, and every expression is built and analysed once; Catalyst does
-    not merge a projection into the next when that would repeat an expensive
-    expression.  Output columns: ``keep``, the 11 fields, ``_missing_<field>``
-    and ``_rejected_<field>`` flags, ``_body``, ``_is_object``, ``status``
-    and ``errors``.
+    The fields go through the checks as arrays, one for whole and one for
+    floating-point numbers: each check is an expression of its own that is
+    built once and runs for every field.  Written out for 11 fields, the
+    generated code would be too large to compile.  The work is staged in
+    projections that refer to the previous stage's columns by name, so the
+    body is parsed once per row.  Output columns: ``keep``, the 11 fields,
+    ``_missing_<field>`` and ``_rejected_<field>`` flags, ``_body``,
+    ``_is_object``, ``status`` and ``errors``.
     """
     keep = list(keep or [])
-    fields = REQUEST_FIELDS
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select(*keep, F.col(body).alias("_body"), parse_body(F.col(body)).alias("_v"))
     parsed = parsed.withColumn("_is_object", body_is_object(F.col("_v")))
-    looked_up = parsed.select(
-        *keep, "_body", "_is_object",
-        *[F.try_variant_get("_v", f"$.{f}", "variant").alias(f"_raw_{f}") for f in fields],
-    )
-    described = looked_up.select(
-        *keep, "_body", "_is_object",
-        *[F.schema_of_variant(f"_raw_{f}").alias(f"_kind_{f}") for f in fields],
-        *[F.try_variant_get(f"_raw_{f}", "$", "string").alias(f"_text_{f}") for f in fields],
-        *[
-            (F.col(f"_raw_{f}").isNull() | (F.schema_of_variant(f"_raw_{f}") == F.lit("VOID"))).alias(f"_absent_{f}")
-            for f in fields
-        ],
-    )
     is_obj = F.col("_is_object")
-    valued = described.select(
+    names = {"_whole": [f for f in REQUEST_FIELDS if f not in FLOAT_FIELDS], "_float": list(FLOAT_FIELDS)}
+
+    def raw(fields: list[str]) -> Column:
+        return F.array(*[F.when(is_obj, F.try_variant_get("_v", f"$.{f}", "variant")) for f in fields])
+
+    looked_up = parsed.select(*keep, "_body", "_is_object", *[raw(fields).alias(kind) for kind, fields in names.items()])
+
+    def read(value: Column, number: Column) -> Column:
+        absent = value.isNull() | (F.schema_of_variant(value) == F.lit("VOID"))
+        return F.struct(absent.alias("absent"), number.alias("value"))
+
+    valued = looked_up.select(
         *keep, "_body", "_is_object",
-        *[F.col(f"_absent_{f}") for f in fields],
-        *[
-            F.when(is_obj & ~F.col(f"_absent_{f}"), field_value(F.col(f"_kind_{f}"), F.col(f"_text_{f}"), f)).alias(f)
-            for f in fields
-        ],
+        F.transform("_whole", lambda v: read(v, F.coalesce(truth_number(v), whole_number(number_text(v))))).alias("_whole"),
+        F.transform("_float", lambda v: read(v, number_text(v).try_cast("double"))).alias("_float"),
     )
+    place = {f: F.get(kind, F.lit(i)) for kind, fields in names.items() for i, f in enumerate(fields)}
     flagged = valued.select(
-        *keep, "_body", "_is_object", *fields,
-        *[(is_obj & F.col(f"_absent_{f}")).alias(f"_missing_{f}") for f in fields],
-        *[(is_obj & ~F.col(f"_absent_{f}") & F.col(f).isNull()).alias(f"_rejected_{f}") for f in fields],
+        *keep, "_body", "_is_object",
+        *[place[f]["value"].alias(f) for f in REQUEST_FIELDS],
+        *[(is_obj & place[f]["absent"]).alias(f"_missing_{f}") for f in REQUEST_FIELDS],
+        *[(is_obj & ~place[f]["absent"] & place[f]["value"].isNull()).alias(f"_rejected_{f}") for f in REQUEST_FIELDS],
     )
     errors = [F.when(~is_obj, F.lit(BODY_ERROR))]
-    for f in fields:
+    for f in REQUEST_FIELDS:
         if f in REQUIRED_FIELDS:
             errors.append(F.when(F.col(f"_missing_{f}"), F.lit(missing_message(f))))
         errors.append(F.when(F.col(f"_rejected_{f}"), F.lit(error_message(f))))
     with_errors = flagged.withColumn("errors", F.array_compact(F.array(*errors)))
     status = (
         F.when(F.size("errors") > 0, F.lit("invalid"))
-        .when(_any([F.col(f"_missing_{f}") for f in fields]), F.lit("incomplete"))
+        .when(_any([F.col(f"_missing_{f}") for f in REQUEST_FIELDS]), F.lit("incomplete"))
         .otherwise(F.lit("ok"))
     )
     return with_errors.withColumn("status", status)
