@@ -15,6 +15,8 @@ from churnlens.llm.textbytes import prefix_hashes, span_hashes, text_slices
 
 #: Length in bytes of the anchors; every window is filed under one that it contains.
 ANCHOR = 40
+#: Text in one suffix array, which takes about 150 times its size while it is built.
+ARRAY_BYTES = 1 << 19
 #: Never part of UTF-8, so it ends a fragment.
 _END = 0xFF
 _LOW = np.uint64(0xFFFFFFFF)
@@ -120,11 +122,21 @@ def maximal_repeats(shared: np.ndarray, before: np.ndarray, least: int) -> Itera
             yield first, previous + 1, depth
 
 
+def _few_bytes(table: pa.Table, starts: np.ndarray, window: int) -> Iterator[pa.Table]:
+    """Whole groups of fragments, about ``ARRAY_BYTES`` at a time; a larger group comes alone."""
+    before = np.concatenate([[0], np.cumsum(table["windows"].to_numpy() + window, dtype=np.int64)])[starts]
+    first = 0
+    while first < len(starts) - 1:
+        last = max(first + 1, int(np.searchsorted(before, before[first] + ARRAY_BYTES, "right")) - 1)
+        yield table.slice(starts[first], starts[last] - starts[first])
+        first = last
+
+
 def _repeats(window: int):
     """Maximal repeats among the fragments of each anchor; equal windows always share one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["anchor"]):
+        for table in (part for groups, starts in whole_groups(batches, ["anchor"]) for part in _few_bytes(groups, starts, window)):
             doc_id, start, windows = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
             sizes = windows + window  # with the end mark
             ends = np.cumsum(sizes, dtype=np.int64)
