@@ -38,6 +38,17 @@ def test_equal_texts_share_a_shard(spark):
     assert (rows.groupby("text_crc32")["shard"].nunique() == 1).all()
 
 
+def test_groups_up_to_a_shard_stay_whole_and_sizes_stay_near_equal(spark):
+    large = {prose(-i, 30): n for i, n in enumerate([400, 90, 60, 41, 25, 12, 12, 9, 5, 5, 4, 3, 2, 2])}  # 400 fill two shards
+    texts = [prose(i, 30) for i in range(700)] + [t for t, n in large.items() for _ in range(n)]
+    rows = shard_by_size(documents(spark, texts), shards=8, sample_rows=40).toPandas()
+    shards = rows.groupby("text_crc32")["shard"].nunique()
+    assert (shards > 1).sum() == 1 and len(rows) == len(texts)
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() - sizes.min() < 0.05 * sizes.mean()
+    assert all(sorted(s) == list(range(len(s))) for s in rows.groupby("shard")["slot"].apply(list))
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark):
     docs = documents(spark, [prose(i, 10 + i % 50) for i in range(1200)] + odd_texts()[:5], ("a",) * 9 + ("b", "c", None))
     rows = mix_sources(docs).toPandas()
