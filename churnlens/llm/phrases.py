@@ -79,25 +79,32 @@ def _all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
             yield Words(part, data, offsets)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _tally(w.keys(np.arange(w.count), 1) for w in _all_words(batches))
+def _maybe_frequent(w: Words, filters: list[BlockedBloom]) -> np.ndarray:
+    """Whether a phrase one word longer than the last filter's may be frequent, for each place that it could start at.
 
+    All that it contains must be frequent, so only phrases whose first and
+    last words pass the filters remain.
+    """
+    possible = np.ones(w.count, bool)
+    for length, frequent in enumerate(filters, 1):
+        at = np.flatnonzero(possible)
+        possible[at] = frequent.may_hold(w.keys(at, length))
+        possible[:-1] &= possible[1:] & w.joined[:-1]
+        possible[-1:] = False
+    return possible
 
-def _count_pairs(frequent: BlockedBloom) -> Callable:
-    """Counts of the neighbours that are both frequent words."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(w: Words) -> np.ndarray:
-            known = frequent.may_hold(w.keys(np.arange(w.count), 1))
-            return w.keys(np.flatnonzero(w.joined[:-1] & known[:-1] & known[1:]), 2)
+def _count(filters: list[BlockedBloom]) -> Callable:
+    """Counts of the phrases one word longer than the last filter's."""
 
-        return _tally(pairs(w) for w in _all_words(batches))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _tally(w.keys(np.flatnonzero(_maybe_frequent(w, filters)), len(filters) + 1) for w in _all_words(batches))
 
     return run
 
 
-def _suffixes(words: BlockedBloom, pairs: BlockedBloom, heavy: np.ndarray, depth: int, groups: int) -> Callable:
-    """The words from each place on, up to ``depth``, as long as every pair among them is frequent.
+def _suffixes(filters: list[BlockedBloom], heavy: np.ndarray, depth: int, groups: int) -> Callable:
+    """The words from each place on, up to ``depth``, as long as the phrases among them pass the filters.
 
     Each goes to the group of its prefix: the first word, or the first two
     after a heavy word.  An empty suffix counts all words of a language.
@@ -106,14 +113,15 @@ def _suffixes(words: BlockedBloom, pairs: BlockedBloom, heavy: np.ndarray, depth
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for w in _all_words(batches):
             at = np.arange(w.count)
-            first = w.keys(at, 1)
-            linked = np.flatnonzero(w.joined)
-            more = np.zeros(w.count + depth, bool)
-            more[linked] = pairs.may_hold(w.keys(linked, 2))
-            length = np.ones(w.count, np.int64)
-            for step in range(1, depth):
-                length += (length == step) & more[at + step - 1]
-            used = np.flatnonzero((length > 1) | words.may_hold(first))
+            first, length = w.keys(at, 1), np.zeros(w.count, np.int64)
+            for words, frequent in enumerate(filters):
+                start = np.flatnonzero(_maybe_frequent(w, filters[:words]))
+                more = np.zeros(w.count + depth, bool)
+                more[start] = frequent.may_hold(w.keys(start, words + 1))
+                length += (length == words) & more[at]
+            for words in range(len(filters), depth):  # a longer phrase needs all that it contains
+                length += (length == words) & more[at + words + 1 - len(filters)]
+            used = np.flatnonzero(length)
             name, one, count = np.unique(w.keys(used, length[used]), return_index=True, return_counts=True)
             one = used[one]
             split = np.isin(first[one], heavy) & (length[one] > 1)
@@ -209,12 +217,12 @@ def _subtree_counts(depth: int, least: int) -> Callable:
     return run
 
 
-def phrase_counts(docs: DataFrame, least: int = 100, depth: int = 5, subtree_rows: int = 4_000_000, word_bits: int = 20) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int = 100, depth: int = 5, subtree_rows: int = 1_000_000, word_bits: int = 20) -> DataFrame:
     """How often every phrase of up to ``depth`` words occurs in each language, from ``least`` times on.
 
-    Counts words, then pairs of frequent words; Bloom filters of the frequent
-    ones (``2 ** word_bits`` words of 64 bits at most, false hits only cost
-    time) keep rare text out of the suffixes.  Prefixes are dealt to groups of
+    Counts words, then pairs and triples made of frequent ones; Bloom filters of
+    those that are frequent (``2 ** word_bits`` words of 64 bits at most, false
+    hits only cost time) keep rare text out of the suffixes.  Prefixes are dealt to groups of
     about ``subtree_rows`` places each, and heavy words are split by the word
     that follows.  Every group is sorted and read as a suffix tree cut off at
     ``depth`` words, whose leaf totals are the counts.
@@ -234,14 +242,16 @@ def phrase_counts(docs: DataFrame, least: int = 100, depth: int = 5, subtree_row
     def counted(count: Callable) -> DataFrame:
         return stored(keyed.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
-    word_counts = counted(_count_words)
+    word_counts = counted(_count([]))
     places = word_counts.agg(F.sum("n")).first()[0] or 0
     budget = max(subtree_rows, -(-places // MAX_HEAVY))
     heavy = word_counts.filter(F.col("n") > budget).select("key").toArrow()["key"].to_numpy().view(np.uint64)  # MAX_HEAVY at most
-    words = frequent(word_counts)
-    pairs = frequent(counted(_count_pairs(words)))
+    filters = [frequent(word_counts)]
+    while len(filters) < min(3, depth):
+        filters.append(frequent(counted(_count(filters))))
     groups = max(spark.sparkContext.defaultParallelism, -(-places // budget))
-    suffixes = keyed.mapInArrow(_suffixes(words, pairs, heavy, depth, groups), "group_key long, subtree int, suffix binary, n long")
+    suffixes = keyed.mapInArrow(_suffixes(filters, heavy, depth, groups), "group_key long, subtree int, suffix binary, n long")
+    suffixes = suffixes.groupBy("group_key", "subtree", "suffix").agg(F.sum("n").alias("n"))  # adds up within tasks first
     trees = suffixes.repartition(groups, "subtree").sortWithinPartitions("group_key", "suffix")
     nodes = trees.mapInArrow(_subtree_counts(depth, least), "group_key long, phrase binary, words int, f long")
     counts = stored(nodes.groupBy("group_key", "phrase", "words").agg(F.sum("f").alias("f")))
