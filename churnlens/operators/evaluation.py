@@ -34,6 +34,15 @@ def _range_cuts(scores: DataFrame, col: str, buckets: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
+def _in_ranges(values: DataFrame, col: str, buckets: int) -> DataFrame:
+    """``values`` with the number ``_b`` of the range that ``col`` falls into."""
+    cuts = _range_cuts(values, col, buckets)
+    if len(cuts) == 2:
+        return values.withColumn("_b", F.lit(0))
+    ranged = Bucketizer(splits=cuts, inputCol=col, outputCol="_b", handleInvalid="keep").transform(values)
+    return ranged.withColumn("_b", F.col("_b").cast("int"))
+
+
 def roc_auc_by(
     df: DataFrame,
     score: str,
@@ -53,15 +62,7 @@ def roc_auc_by(
     per_score = usable.groupBy(*groups, s.alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
     )
-    cuts = _range_cuts(per_score, "_s", buckets)
-    if len(cuts) > 2:
-        ranged = (
-            Bucketizer(splits=cuts, inputCol="_s", outputCol="_b", handleInvalid="keep")
-            .transform(per_score)
-            .withColumn("_b", F.col("_b").cast("int"))
-        )
-    else:
-        ranged = per_score.withColumn("_b", F.lit(0))
+    ranged = _in_ranges(per_score, "_s", buckets)
     per_range = ranged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn"))
     earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
@@ -84,6 +85,28 @@ def roc_auc_by(
     return totals.select(*groups, auc.alias("auc"), "positives", "negatives")
 
 
+def quantiles_by(
+    df: DataFrame, value: str, groups: list[str], percents: list[int], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group: the smallest value that at least so many percent of the rows do not exceed.
+
+    Returns ``groups`` and a column ``p<percent>`` for each of ``percents``.  As for
+    the ROC AUC, rows become counts of distinct values in many ranges, so no
+    group has to fit into one task.  NULL and NaN values are left out.
+    """
+    v = F.col(value).cast("double")
+    counts = df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _in_ranges(counts, "_v", buckets)
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn")).select(
+        *groups, "_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"), F.sum("_bn").over(Window.partitionBy(*groups)).alias("_all")
+    )
+    inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    # ``offsets`` has at most groups x (buckets + 1) rows: a proven bound for broadcasting.
+    placed = ranged.join(F.broadcast(offsets), [*groups, "_b"]).withColumn("_upto", F.col("_off") + F.sum("_n").over(inside))
+    return placed.groupBy(*groups).agg(*[F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("_v"))).alias(f"p{p}") for p in percents])
+
+
 def roc_auc(df: DataFrame, score: str, label: str, exact: bool = True) -> float | None:
     """One ROC AUC as a number: exact by default, else from 1000 score bins."""
     if exact:

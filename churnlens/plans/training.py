@@ -167,22 +167,21 @@ def _split_rows(features: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     return train, test, w
 
 
-def _baseline(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
-    train, test, _ = _split_rows(feature_job(spark, base))
+def _baseline(features: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    train, test, _ = _split_rows(features)
     return fit_weighted(train, BASELINE_PARAMS), test
 
 
-def store_baseline_run(spark: SparkSession, base: str, out_dir: str | None = None) -> tuple[str, str]:
+def store_baseline_run(spark: SparkSession, features: DataFrame, out_dir: str, run_id: str | None = None) -> tuple[str, str]:
     """Fit the weighted model with fixed parameters, store it and record the run; returns the run table and run id."""
-    out_dir = (out_dir or f"{work_dir(spark)}/baseline").rstrip("/")
-    model, test = _baseline(spark, base)
-    run_id, _ = record_run(spark, out_dir, "baseline", model, test, BASELINE_PARAMS.as_dict())
+    model, test = _baseline(features)
+    run_id, _ = record_run(spark, out_dir, "baseline", model, test, BASELINE_PARAMS.as_dict(), run_id=run_id)
     return f"{out_dir}/runs", run_id
 
 
 def weighted_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Fit the weighted model with fixed parameters on the training part; score the test part."""
-    model, test = _baseline(spark, base)
+    model, test = _baseline(feature_job(spark, base))
     scored = model.transform(test)
     return scored.select(
         "msno",
@@ -198,7 +197,7 @@ def boosting_round_auc(spark: SparkSession, base: str) -> DataFrame:
     Each tree's prediction is a column; the margin of the first t trees is
     their weighted running sum, and all t are scored in one grouped AUC plan.
     """
-    model, test = _baseline(spark, base)
+    model, test = _baseline(feature_job(spark, base))
     gbt = model.stages[-1]
     assembled = model.stages[0].transform(test)
     cols = []

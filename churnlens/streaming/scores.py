@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.joins import attach
-from churnlens.plans.features import clean_members, with_gender_indicators
+from churnlens.plans.features import clean_members, feature_job, with_gender_indicators
 from churnlens.plans.serving import subscriber_churn_scores_of
 from churnlens.plans.training import store_baseline_run
+from churnlens.session import work_dir
 from churnlens.sources.models import load_run_model
 from churnlens.sources.tables import read_source
 from churnlens.streaming.buckets import BucketedTable, schema_text, start_upserts
@@ -67,7 +68,8 @@ def live_churn_scores_stream(spark: SparkSession, base: str) -> DataFrame:
 
     Fits the fixed-parameter model on the whole tables and records it as a run first.
     """
-    live = LiveScores(spark, base, *store_baseline_run(spark, base))
+    run = store_baseline_run(spark, feature_job(spark, base), f"{work_dir(spark)}/baseline")
+    live = LiveScores(spark, base, *run)
     query = live.start("1 second")
     try:
         query.processAllAvailable()

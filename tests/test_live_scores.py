@@ -7,6 +7,7 @@ import pytest
 from frames import assert_same_frames, data_dir
 from pyspark.sql import functions as F
 
+from churnlens.plans.features import feature_job
 from churnlens.plans.serving import subscriber_churn_scores
 from churnlens.plans.training import store_baseline_run
 from churnlens.streaming.buckets import BucketedTable
@@ -48,7 +49,7 @@ def test_live_scores_go_on_after_a_stop(spark, tmp_path):
         (live / f"{name}.parquet").mkdir()
         parts = sorted(f for f in os.listdir(tmp_path / name) if f.startswith("part"))
         files += [(tmp_path / name / f, live / f"{name}.parquet" / f) for f in parts]
-    runs, run_id = store_baseline_run(spark, src, str(tmp_path / "model"))
+    runs, run_id = store_baseline_run(spark, feature_job(spark, src), str(tmp_path / "model"))
 
     def start():
         return LiveScores(spark, str(live), runs, run_id, str(tmp_path / "state"), str(tmp_path / "out"))
