@@ -50,8 +50,9 @@ def retention_of(payments: DataFrame) -> DataFrame:
         .filter(paid.isNotNull())
         .select("msno", month_number(paid).alias("first"), month_number(F.greatest(paid, expires)).alias("last"))
     )
-    members = used.groupBy("msno").agg(F.min("first").alias("cohort"), F.collect_set(F.struct("first", "last")).alias("spans"))
     newest = used.agg(F.max("first")).scalar()
+    known = used.withColumn("last", F.least("last", newest))  # an expiry date may lie thousands of years ahead
+    members = known.groupBy("msno").agg(F.min("first").alias("cohort"), F.collect_set(F.struct("first", "last")).alias("spans"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
     active = members.select("cohort", F.explode(covered).alias("month")).groupBy("cohort", "month").agg(F.count("*").alias("active"))
     grid = (
