@@ -1,7 +1,7 @@
 """CSV import under file names of the caller's choice."""
 
 from churnlens.plans.features import build_features, run_feature_job
-from churnlens.sources.imports import import_csv
+from churnlens.sources.imports import checked_csv, import_csv
 from frames import assert_same_frames, data_dir
 
 
@@ -19,6 +19,17 @@ def test_rows_that_do_not_fit_are_set_aside(spark, tmp_path):
     assert any("number of fields" in reason and "d,4,5" in raw for reason, raw in aside.items())
 
 
+def test_files_without_quoted_line_breaks_are_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("msno,is_churn\n" + "".join(f'"id ""{i}""",{i % 2}\n' for i in range(5000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        whole, split = (checked_csv(spark, str(tmp_path / "labels.csv"), "train", line_breaks) for line_breaks in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+        assert_same_frames(split.drop("raw"), whole.drop("raw"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_feature_job_reads_sources_from_other_paths(spark, tmp_path):
     base = data_dir("sf0.001")
     names = {"train": "train.csv", "members": "members.csv", "payment_transactions": "transactions.csv", "user_logs": "user_logs"}
