@@ -85,14 +85,11 @@ def roc_auc_by(
     return totals.select(*groups, auc.alias("auc"), "positives", "negatives")
 
 
-def quantiles_by(
-    df: DataFrame, value: str, groups: list[str], percents: list[int], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Exact quantiles of ``value`` per group: the smallest value that at least so many percent of the rows do not exceed.
+def _ranked_values(df: DataFrame, value: str, groups: list[str], buckets: int) -> DataFrame:
+    """Distinct values ``_v`` per group, with how many rows hold it (``_n``), do not exceed it (``_upto``) and are in the group (``_all``).
 
-    Returns ``groups`` and a column ``p<percent>`` for each of ``percents``.  As for
-    the ROC AUC, rows become counts of distinct values in many ranges, so no
-    group has to fit into one task.  NULL and NaN values are left out.
+    As for the ROC AUC, rows become counts of distinct values in many ranges, so
+    no group has to fit into one task.  NULL and NaN values are left out.
     """
     v = F.col(value).cast("double")
     counts = df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
@@ -103,8 +100,32 @@ def quantiles_by(
     )
     inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     # ``offsets`` has at most groups x (buckets + 1) rows: a proven bound for broadcasting.
-    placed = ranged.join(F.broadcast(offsets), [*groups, "_b"]).withColumn("_upto", F.col("_off") + F.sum("_n").over(inside))
-    return placed.groupBy(*groups).agg(*[F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("_v"))).alias(f"p{p}") for p in percents])
+    return ranged.join(F.broadcast(offsets), [*groups, "_b"]).withColumn("_upto", F.col("_off") + F.sum("_n").over(inside))
+
+
+def quantiles_by(
+    df: DataFrame, value: str, groups: list[str], percents: list[int], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group: the smallest value that at least so many percent of the rows do not exceed.
+
+    Returns ``groups`` and a column ``p<percent>`` for each of ``percents``.  NULL and
+    NaN values are left out.
+    """
+    ranked = _ranked_values(df, value, groups, buckets)
+    return ranked.groupBy(*groups).agg(*[F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("_v"))).alias(f"p{p}") for p in percents])
+
+
+def cut_points_by(df: DataFrame, value: str, groups: list[str], parts: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The distinct exact quantiles 1/parts, 2/parts, ... of ``value`` per group, as one row (``groups``, ``cut``) each.
+
+    A value is the k-th quantile when k/parts of the rows lie above the share of
+    smaller values and not above the share that it reaches, so no quantile is
+    looked for on its own.
+    """
+    reached = lambda rows: F.floor(rows * parts / F.col("_all"))
+    first_after = reached(F.col("_upto") - F.col("_n"))
+    last = F.least(reached(F.col("_upto")), F.lit(parts - 1))
+    return _ranked_values(df, value, groups, buckets).filter(last > first_after).select(*groups, F.col("_v").alias("cut"))
 
 
 def roc_auc(df: DataFrame, score: str, label: str, exact: bool = True) -> float | None:

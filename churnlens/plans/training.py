@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -32,6 +32,7 @@ from churnlens.operators.boosting import (
     training_rows,
 )
 from churnlens.operators.evaluation import binned_roc_auc, confusion_counts, roc_auc, roc_auc_by
+from churnlens.operators.newton import NewtonParams, fit_newton
 from churnlens.operators.sampling import keyed_fold, keyed_part, random_part, split
 from churnlens.operators.tuning import (
     CLUSTER_PRESET,
@@ -191,6 +192,15 @@ def weighted_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def second_order_boosted_trees(spark: SparkSession, base: str, params: NewtonParams = NewtonParams(), out_dir: str | None = None) -> DataFrame:
+    """Fit second-order boosted trees on the same rows, store the model with a run record, and return its nodes."""
+    train, test, _ = _split_rows(feature_job(spark, base))
+    model, nodes = fit_newton(train, params)
+    out_dir = out_dir or f"{lasting_dir(spark)}/second-order"
+    record_run(spark, out_dir, "second-order", model, test, asdict(params), score=F.col("margin"))
+    return nodes
+
+
 def boosting_round_auc(spark: SparkSession, base: str) -> DataFrame:
     """Test ROC AUC of the fixed-parameter model cut after each boosting round.
 
@@ -307,16 +317,17 @@ def holdout_confusion_counts(spark: SparkSession, base: str, preset: TuningPrese
 
 def record_run(
     spark: SparkSession, out_dir: str, experiment: str, model: PipelineModel, test: DataFrame, params: dict,
-    dropped_rows: int = 0, run_id: str | None = None,
+    dropped_rows: int = 0, run_id: str | None = None, score: Column | None = None,
 ) -> tuple[str, float | None]:
     """Store a model under ``out_dir/models`` and append its run record to ``out_dir/runs``.
 
-    The test score is that of the stored model, loaded again.  Returns the run id and the score.
+    The test score is that of the stored model, loaded again; ``score`` is the column
+    it ranks by, if not the margin of Spark's own trees.  Returns the run id and the score.
     """
     run_id = run_id or uuid.uuid4().hex
     model_path = f"{out_dir}/models/{run_id}"
     save_model(model, model_path)
-    auc = roc_auc(load_model(model_path).transform(test).withColumn("_m", margin()), "_m", "label")
+    auc = roc_auc(load_model(model_path).transform(test).withColumn("_m", margin() if score is None else score), "_m", "label")
     log_run(
         spark,
         f"{out_dir}/runs",
