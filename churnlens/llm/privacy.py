@@ -48,7 +48,10 @@ MENTION = _ALONE + "(?:" + "|".join(_FORMS) + ")"
 _SYLLABLES = {
     "latin": "ba de fi go lu ma ne ri so tu va le mi no ra se".split(),
     "cyrillic": "ба де фи го лу ма не ри со ту ва ле ми но ра се".split(),
+    "greek": "βα δε φι γο λου μα νε ρι σο του βε λε μι νο ρα σε".split(),
 }
+#: After so many attempts a surrogate number is one digit longer than its entity, and again after each further four.
+_SAME_LENGTH = 8
 
 
 def _kind(mention: Column) -> Column:
@@ -117,8 +120,9 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     """An entity of the same kind, drawn by a keyed hash."""
     drawn = F.sha2(F.concat_ws("\n", F.lit(key), kind, entity, F.lit(attempt)), 512)
     digits = F.translate(drawn, "abcdef", "274905")
+    longer = 0 if attempt < _SAME_LENGTH else (attempt - _SAME_LENGTH) // 4 + 1
     # A phone number never starts with 0, so that a 0 written before a shorter one makes no two alike.
-    dialled = F.when(F.length(entity) > 6, F.concat(F.translate(F.left(digits, F.lit(1)), "0", "6"), F.substring(digits, 2, 127))).otherwise(digits)
+    dialled = F.when((F.length(entity) > 6) | F.lit(longer > 0), F.concat(F.translate(F.left(digits, F.lit(1)), "0", "6"), F.substring(digits, 2, 127))).otherwise(digits)
     letters = F.translate(drawn, "0123456789abcdef", "bcdfghjklmnprstv")
 
     def number(at: int) -> Column:
@@ -145,7 +149,9 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         )
         latin = F.concat(said("latin"), F.when(female, "na").otherwise("n"))
         cyrillic = F.concat(said("cyrillic"), F.when(female, "на").otherwise("н"))
-        return F.concat(F.left(entity, F.lit(2)), F.when(entity.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin))
+        greek = F.concat(said("greek"), F.when(female, "να").otherwise("νος"))
+        scripts = F.when(entity.rlike(r"\p{IsCyrillic}"), cyrillic).when(entity.rlike(r"\p{IsGreek}"), greek)
+        return F.concat(F.left(entity, F.lit(2)), scripts.otherwise(latin))
 
     octets = F.concat_ws(".", F.pmod(number(1), F.lit(223)) + 1, *(F.pmod(number(i), F.lit(256)) for i in (5, 9, 13)))
     email = F.concat(shaped(F.substring_index(entity, "@", 1)), F.lit("@"), F.substring(letters, 90, 8), F.lit(".example"))
@@ -154,16 +160,22 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         .when(kind == "ip", octets)
         .when(kind == "token", F.left(drawn, F.length(entity)))
         .when(kind == "name", name())
-        .otherwise(F.left(dialled, F.length(entity)))
+        .otherwise(F.left(dialled, F.length(entity) + longer))
     )
 
 
-def _written(kind: Column, mention: Column, surrogate: Column) -> Column:
-    """The surrogate in the format of the mention: its punctuation, country code and case."""
+def _written(kind: Column, mention: Column, entity: Column, surrogate: Column) -> Column:
+    """The surrogate in the format of the mention: its punctuation, country code and case.
+
+    The digits that a longer surrogate has more than its entity stand before the first one.
+    """
     after = lambda i: F.length(F.regexp_replace(F.substring(mention, i + 2, F.length(mention)), r"\D", ""))
-    fill = lambda c, i: F.when(
-        c.rlike(r"\d") & (after(i) < F.length(surrogate)), F.substring(surrogate, F.length(surrogate) - after(i), F.lit(1))
-    ).otherwise(c)
+    more = F.length(surrogate) - F.length(entity)
+    fill = lambda c, i: (
+        F.when(~c.rlike(r"\d") | (after(i) >= F.length(entity)), c)
+        .when(after(i) == F.length(entity) - 1, F.left(surrogate, more + 1))
+        .otherwise(F.substring(surrogate, F.length(surrogate) - after(i), F.lit(1)))
+    )
     upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
     name = F.substring(surrogate, F.lit(3), F.length(surrogate))
     return (
@@ -178,7 +190,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A surrogate for each (kind, entity), no two alike and none that is itself an entity.
 
     Where hashes collide the first entity keeps the surrogate, and the others
-    draw again, in joins over all entities.
+    draw again, in joins over all entities.  Names and numbers grow with the
+    attempts, so that they cannot run out.
     """
     taken = entities.select("kind", F.col("entity").alias("surrogate"))
     waiting, given, attempt = entities, None, 0
@@ -193,7 +206,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     return given
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, count: str | None = "n_replaced") -> DataFrame:
     """The documents with e-mail, IP, card and phone numbers, tokens and names replaced.
 
     An entity gets the same surrogate in all documents, in the format of each
@@ -201,11 +214,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     address; from then on their words are replaced everywhere in that text, also
     alone or without it.  Each word of a name has a surrogate of its own, and an
     initial becomes a word.  The same ``key`` gives the same surrogates again.
-    All columns stay; ``n_replaced`` is added.  Texts without mentions, null and
-    empty ones stay as they are.
+    Keep it secret: whoever knows it can try out all phone numbers.
+
+    All rows and columns stay.  The number of replaced mentions is added as the
+    column ``count``, in place of one of that name, or not at all if it is None.
+    Texts without mentions, null and empty ones stay as they are, equal texts stay
+    equal, and a table without rows gives none.
     """
+    if count is None:
+        return replace_personal_data(docs.select(F.struct(*docs.columns).alias("row"), "text"), key).select(
+            *(F.col("text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns)
+        )
+    docs = docs.drop(count)
     text = F.col("text")
-    clean = docs.filter(~F.coalesce(text.rlike(MENTION), F.lit(False))).withColumn("n_replaced", F.lit(0))
+    clean = docs.filter(~F.coalesce(text.rlike(MENTION), F.lit(False))).withColumn(count, F.lit(0))
     hit = docs.filter(text.rlike(MENTION))
     # A text stands for itself here, so that rows may repeat an id.
     text_key = F.sha2(text, 256)
@@ -218,7 +240,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .distinct()
     )
     given = assign_surrogates(stored(parts.select("kind", "entity").distinct()), key)
-    written = F.concat("before", _written(F.col("kind"), F.col("part"), F.col("surrogate")))
+    written = F.concat("before", _written(F.col("kind"), F.col("part"), F.col("entity"), F.col("surrogate")))
     in_order = lambda edits: F.array_join(F.transform(F.array_sort(edits), lambda e: e["written"]), "")
     edits = (
         parts.join(given, ["kind", "entity"])
@@ -234,6 +256,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = (
         hit.select(F.struct(*docs.columns).alias("row"), text_key.alias("text_key"))
         .join(edits, F.col("text_key") == F.col("of_text"))
-        .select(*((joined if c == "text" else row[c]).alias(c) for c in docs.columns), F.size("edits").alias("n_replaced"))
+        .select(*((joined if c == "text" else row[c]).alias(c) for c in docs.columns), F.size("edits").alias(count))
     )
     return clean.unionByName(replaced)

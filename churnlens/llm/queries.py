@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,21 @@ from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.llm.vectorcodes import compress_vectors
 from churnlens.llm.vectors import near_vectors
 
-#: Personal data keeps its surrogates as long as this key stays the same.
-SURROGATE_KEY = "corpus-surrogates-1"
+#: Session setting with the secret key of surrogates; they stay the same as long as it does.
+SURROGATE_KEY = "spark.churnlens.surrogateKey"
 
 
 def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the session sets; without one, a random key that holds for this session."""
+    if not spark.conf.get(SURROGATE_KEY, None):
+        spark.conf.set(SURROGATE_KEY, secrets.token_hex(16))
+    return spark.conf.get(SURROGATE_KEY)
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -49,7 +57,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def private_surrogates(spark: SparkSession, base: str) -> DataFrame:
     """All documents with personal data replaced by consistent surrogates."""
-    return replace_personal_data(_documents(spark, base).select("doc_id", "text"), SURROGATE_KEY)
+    return replace_personal_data(_documents(spark, base).select("doc_id", "text"), surrogate_key(spark))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:

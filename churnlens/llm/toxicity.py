@@ -28,6 +28,34 @@ def hashed_terms(data: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.n
     return (found & np.uint64((1 << bits) - 1)).astype(np.int64), np.searchsorted(found >> np.uint64(bits), np.arange(len(offsets)))
 
 
+def interacting_terms(texts: list[np.ndarray], labels: np.ndarray, seen: np.ndarray, most_terms: int, min_chi2: float) -> np.ndarray:
+    """Terms of pairs that tell a label which neither term tells.
+
+    A pair counts if its texts have another share of label 1 than the texts of
+    either term, by a chi-squared statistic of ``min_chi2`` against both.  The
+    ``most_terms`` terms seen most often are paired, in a matrix of that size.
+    """
+    common = np.argsort(-seen, kind="stable")[:most_terms]
+    common = common[seen[common] >= 10]
+    place = np.full(len(seen), -1)
+    place[common] = np.arange(len(common))
+    both, toxic = np.zeros((2, len(common), len(common)), np.float32)
+    for at in range(0, len(texts), 2048):
+        block = np.zeros((min(2048, len(texts) - at), len(common)), np.float32)
+        for row, terms in zip(block, texts[at : at + 2048]):
+            known = place[terms]
+            row[known[known >= 0]] = 1
+        both += block.T @ block
+        marked = block[labels[at : at + 2048] == 1]
+        toxic += marked.T @ marked
+    share = np.clip(np.diag(toxic) / np.maximum(np.diag(both), 1), 0.001, 0.999)
+    beyond = (toxic - both * share) ** 2 / (both * (share * (1 - share)) + 1e-9)  # against the texts of the second term
+    np.fill_diagonal(beyond, 0)
+    expected = both * np.minimum(np.minimum(share, 1 - share), np.minimum(share, 1 - share)[:, None])
+    pairs = (np.minimum(beyond, beyond.T) >= min_chi2) & (expected >= 1)
+    return common[pairs.any(0)]
+
+
 class FactorizationMachine:
     """Logistic model of single terms and of all pairs of terms in a text.
 
@@ -61,13 +89,15 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(terms, bounds)[0].astype(np.float64), -40, 40)))
 
     def fit(
-        self, texts: list[np.ndarray], labels: np.ndarray, min_chi2: float = 12.0, epochs: int = 40,
+        self, texts: list[np.ndarray], labels: np.ndarray, min_chi2: float = 12.0, min_pair_chi2: float = 40.0,
+        paired_terms: int = 2048, epochs: int = 40,
         batch: int = 64, rate: float = 0.1, penalty: float = 1e-4,
     ) -> FactorizationMachine:
         """AdaGrad on the terms that go with a label beyond chance; others weigh nothing.
 
         Most terms are rare and would only let the model learn its examples by
-        heart, so a term takes part from a chi-squared statistic of ``min_chi2``.
+        heart, so a term takes part from a chi-squared statistic of ``min_chi2``, or
+        as part of a pair that tells more than its terms (``interacting_terms``).
         The share of label 1 is taken out of the bias at the end: scores are
         those of a text that could as well be either, and do not fall because
         toxic examples are rare.
@@ -80,7 +110,8 @@ class FactorizationMachine:
         toxic = np.bincount(np.concatenate(texts), np.repeat(labels, [len(t) for t in texts]), len(self.weights))
         expected = seen * share
         spread = expected * (1 - share) * (1 - seen / (len(texts) + 1)) + 1e-9
-        used = np.flatnonzero((toxic - expected) ** 2 / spread >= min_chi2)
+        alone = np.flatnonzero((toxic - expected) ** 2 / spread >= min_chi2)
+        used = np.union1d(alone, interacting_terms(texts, labels, seen, paired_terms, min_pair_chi2))
         place = np.full(len(self.weights), -1)
         place[used] = np.arange(len(used))
         texts = [p[p >= 0] for p in (place[t] for t in texts)]

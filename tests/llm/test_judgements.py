@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import component_ids
-from churnlens.llm.privacy import assign_surrogates, replace_personal_data
+from churnlens.llm.privacy import _written, assign_surrogates, replace_personal_data
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.llm.urls import BlockedBloom, Rule, filter_urls
 from churnlens.llm.vectors import near_vectors
@@ -63,6 +63,28 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert not {r.surrogate for r in rows} & {r.entity for r in rows}
 
 
+def test_short_numbers_never_run_out(spark):
+    # Made-up numbers: all two-digit ones are taken.
+    entities = spark.createDataFrame([("number", f"{i:02}") for i in range(100)], "kind string, entity string")
+    rows = assign_surrogates(entities, "key").collect()
+    assert len({r.surrogate for r in rows} - {r.entity for r in rows}) == 100
+    for entity, surrogate, mention, want in [("23", "98", "(2) 3", "(9) 8"), ("23", "4598", "+1 (2)-3", "+1 (459)-8"), ("2", "98", "2", "98")]:
+        row = spark.createDataFrame([("number", mention, entity, surrogate)], "k string, m string, e string, s string")
+        assert row.select(_written(F.col("k"), F.col("m"), F.col("e"), F.col("s"))).first()[0] == want
+
+
+def test_surrogates_keep_greek_script_and_clashing_columns(spark):
+    # Made-up persons.
+    docs = documents(spark, ["Mr Παπαδης called", "nobody", None]).withColumn("n_replaced", F.lit(-1)).withColumn("row", F.lit("r"))
+    rows = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == [1, 0, 0] and {r.row for r in rows} == {"r"}
+    assert re.fullmatch(r"Mr [Α-Ωα-ω]+ called", rows[0].text) and "Παπαδης" not in rows[0].text
+    kept = replace_personal_data(docs, "key", count=None)
+    assert kept.columns == docs.columns and {r.n_replaced for r in kept.collect()} == {-1}
+    assert [r.text for r in kept.orderBy("doc_id").collect()] == [r.text for r in rows]
+    assert replace_personal_data(docs.limit(0), "key").count() == 0
+
+
 def test_more_one_word_names_than_short_surrogates(spark):
     # Made-up names: more of them than there are names of four syllables.
     entities = spark.range(70_000).select(F.lit("name").alias("kind"), F.concat(F.lit("m x"), F.col("id")).alias("entity"))
@@ -87,6 +109,26 @@ def test_toxicity_learns_pairs_on_held_out_texts(spark):
     assert held.filter((F.col("score") > 0.5) == (F.col("toxic") == 1)).count() >= 0.97 * held.count()
 
 
+def test_toxicity_depends_on_a_pair_alone(spark):
+    # Made-up labels: toxic if just one of the two marks stands in the text, so neither tells anything alone.
+    draw = random.Random(4)
+    texts, labels = [], []
+    for i in range(2400):
+        marks = [w for w in ("zzone", "zzother") if draw.random() < 0.5]
+        texts.append(" ".join([prose(i, 10), *marks, prose(-i, 10)]))
+        labels.append((i, int(len(marks) == 1)))
+    docs, known = documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = train_toxicity(docs, known.filter("doc_id % 3 != 1"))
+
+    def right() -> float:
+        held = score_toxicity(docs, model).join(known, "doc_id").filter("doc_id % 3 = 1")
+        return held.agg(F.avg(((F.col("score") > 0.5) == (F.col("toxic") == 1)).cast("double"))).first()[0]
+
+    assert right() >= 0.95
+    model.factors[:] = 0
+    assert right() < 0.8
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ["some text", None])
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
