@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from churnlens.llm.mixing import mix_sources
 from churnlens.llm.pieces import encode_pieces
 from churnlens.llm.privacy import replace_personal_data
-from churnlens.llm.queries import SURROGATE_KEY, piece_model
+from churnlens.llm.queries import piece_model, surrogate_key
 from churnlens.llm.shingles import near_duplicates
 from churnlens.llm.toxicity import score_toxicity, train_toxicity
 from churnlens.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of all labels does not call toxic."""
+    """Documents that a model of all labels does not call toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).filter("predicted = 0").select(*docs.columns)
+    rows = score_toxicity(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
+    return rows.filter("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
-    replaced = replace_personal_data(docs, SURROGATE_KEY)
+    """All documents, with surrogates for personal data.
+
+    Null and empty texts stay as they are, and repeated rows stay repeated.
+    """
+    replaced = replace_personal_data(docs, surrogate_key(spark), count=None)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
