@@ -128,6 +128,11 @@ def cut_points_by(df: DataFrame, value: str, groups: list[str], parts: int, buck
     return _ranked_values(df, value, groups, buckets).filter(last > first_after).select(*groups, F.col("_v").alias("cut"))
 
 
+def ranks_from_highest(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """(``value``, ``rank``) of each distinct value: 1 + the number of rows with a higher one, over any number of tasks."""
+    return _ranked_values(df, value, [], buckets).select(F.col("_v").alias(value), (F.col("_all") - F.col("_upto") + 1).alias("rank"))
+
+
 def roc_auc(df: DataFrame, score: str, label: str, exact: bool = True) -> float | None:
     """One ROC AUC as a number: exact by default, else from 1000 score bins."""
     if exact:

@@ -37,7 +37,7 @@ def yyyymm(month: Column) -> Column:
     return (F.floor(month / 12) * 100 + month % 12 + 1).cast("int")
 
 
-def _not_cancelled() -> Column:
+def not_cancelled() -> Column:
     return F.coalesce(F.col("is_cancel") != 1, F.lit(True))
 
 
@@ -45,7 +45,7 @@ def retention_of(payments: DataFrame) -> DataFrame:
     """Share of each month's new subscribers with a membership in every later month."""
     paid, expires = F.col("paid"), F.col("expires")
     used = (
-        payments.filter(_not_cancelled())
+        payments.filter(not_cancelled())
         .select("msno", calendar_date("transaction_date").alias("paid"), calendar_date("membership_expire_date").alias("expires"))
         .filter(paid.isNotNull())
         .select("msno", month_number(paid).alias("first"), month_number(F.greatest(paid, expires)).alias("last"))
@@ -81,7 +81,7 @@ def recomputed_labels(payments: DataFrame) -> DataFrame:
     later ones can still be renewed; ``recomputed`` is NULL without any.
     """
     real = lambda c: F.when(F.col(c) != 19700101, calendar_date(c))  # the stores' way to say "no date"
-    dated = payments.select("msno", _not_cancelled().alias("renews"), real("transaction_date").alias("paid"), real("membership_expire_date").alias("expires"))
+    dated = payments.select("msno", not_cancelled().alias("renews"), real("transaction_date").alias("paid"), real("membership_expire_date").alias("expires"))
     newest = dated.agg(F.max("paid")).scalar()
     by_expiry = dated.groupBy("msno", "expires").agg(F.min(F.when(F.col("renews"), F.col("paid"))).alias("first_paid"))
     settled = F.when(F.col("expires") <= F.date_sub(newest, GRACE_DAYS), F.col("expires"))
@@ -112,7 +112,7 @@ def _totals_by_month(payments: DataFrame, logs: DataFrame) -> DataFrame:
     ).filter(paid.isNotNull())
     facts = dated.select(
         "msno", month_number(paid).alias("month"), "expires", F.lit(1).alias("payment"), "payment_plan_days", "actual_amount_paid",
-        F.when(_not_cancelled() & expires.isNotNull(), F.struct("paid", "expires")).alias("renewal"),
+        F.when(not_cancelled() & expires.isNotNull(), F.struct("paid", "expires")).alias("renewal"),
     )
     endings = dated.filter(expires.isNotNull()).select("msno", month_number(expires).alias("month"), F.lit(True).alias("ends")).distinct()
     listened = logs.select("*", calendar_date("date").alias("day")).filter("day is not null").select(
