@@ -1,11 +1,11 @@
 """Boosted trees of second order: each leaf takes a regularised Newton step on the log-loss.
 
-Features are cut at exact quantiles, so a row is one byte per feature.  For each
-level of a tree every task sums gradient, curvature and rows per (node,
-feature, bin) over its rows; the sums are added up in a shuffle, and the driver
-reads at most nodes x features x bins of them to choose the splits.  Rows keep the
-margin of the finished trees, which is brought up to date and checkpointed every
-few trees, so the work per tree stays the same and a lost executor costs little.
+Features are cut at exact quantiles, so a row is one byte per feature, and rows are
+kept in blocks of many.  For each level of a tree every task sums gradient, curvature
+and rows per (node, feature, bin) over its blocks; the sums are added up in a tree of
+tasks, and the driver reads nodes x features x bins of them to choose the splits.
+Blocks keep the margin of the finished trees.  It is brought up to date once a tree
+and checkpointed every few trees, so a lost executor costs little.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import FEATURE_COLUMNS
@@ -26,7 +27,8 @@ from churnlens.operators.boosting import LABEL, WEIGHT, complete
 from churnlens.operators.evaluation import cut_points_by
 
 BINS = 256
-ROWS = "bins binary, label double, weight double, margin double"
+BLOCKS = "bins binary, label binary, weight binary"
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # bins [feature, row], label, weight, margin
 NODES = "tree int, node int, rows bigint, hessian double, feature string, threshold double, gain double, value double"
 
 
@@ -52,86 +54,70 @@ class Tree:
         self.value = np.zeros(size)
 
     def nodes(self, bins: np.ndarray, levels: int) -> np.ndarray:
-        """The node that each row reaches within so many levels."""
-        at, rows = np.ones(len(bins), int), np.arange(len(bins))
+        """The node that each row reaches within so many levels; ``bins`` is [feature, row]."""
+        at, rows = np.ones(bins.shape[1], int), np.arange(bins.shape[1])
         for _ in range(levels):
             feature = self.feature[at]
-            at = np.where(feature < 0, at, 2 * at + (bins[rows, feature] > self.bin[at]))
+            at = np.where(feature < 0, at, 2 * at + (bins[feature, rows] > self.bin[at]))
         return at
 
 
-def _bins_of(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    packed = batch.column("bins").cast(pa.binary())
-    return np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, width)
-
-
-def _margins(batch: pa.RecordBatch, bins: np.ndarray, finished: list[Tree], depth: int) -> np.ndarray:
-    return sum((t.value[t.nodes(bins, depth)] for t in finished), start=batch.column("margin").to_numpy())
-
-
-def _binned(rows: DataFrame, cols: list[str], cuts: list[np.ndarray]) -> DataFrame:
-    """The rows as ``ROWS``: the bin of a value is the number of cuts below it."""
+def _packed(rows: DataFrame, cols: list[str], cuts: list[np.ndarray]) -> DataFrame:
+    """The rows in blocks of many, as ``BLOCKS``: the bin of a value is the number of cuts below it."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = np.empty((batch.num_rows, len(cols)), np.uint8)
-            for i, cut in enumerate(cuts):
-                bins[:, i] = np.searchsorted(cut, batch.column(i).to_numpy(zero_copy_only=False), side="left")
-            packed = pa.array([row.tobytes() for row in bins], pa.binary())
-            zero = pa.array(np.zeros(batch.num_rows))
-            yield pa.RecordBatch.from_arrays([packed, batch.column(LABEL), batch.column(WEIGHT), zero], ["bins", "label", "weight", "margin"])
+            values = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(len(cols))]
+            bins = np.array([np.searchsorted(cut, v, side="left") for cut, v in zip(cuts, values)], np.uint8)
+            parts = [bins, batch.column(LABEL).to_numpy(), batch.column(WEIGHT).to_numpy()]
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts], ["bins", "label", "weight"])
 
     values = [F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)]
-    return rows.select(*values, LABEL, F.col(WEIGHT).cast("double").alias(WEIGHT)).mapInArrow(pack, ROWS)
+    return rows.select(*values, LABEL, F.col(WEIGHT).cast("double").alias(WEIGHT)).mapInArrow(pack, BLOCKS)
 
 
-def _advanced(rows: DataFrame, finished: list[Tree], width: int, depth: int) -> DataFrame:
-    """The rows with the finished trees added to their margins."""
+def _block(row: Row, width: int) -> Block:
+    """A block at the start of the fit, when all margins are 0."""
+    label, weight = np.frombuffer(row.label), np.frombuffer(row.weight)
+    return np.frombuffer(row.bins, np.uint8).reshape(width, -1), label, weight, np.zeros(len(label))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            margin = pa.array(_margins(batch, _bins_of(batch, width), finished, depth))
-            yield batch.set_column(3, "margin", margin)
 
-    return rows.mapInArrow(add, ROWS).checkpoint()
+def _advanced(block: Block, tree: Tree, depth: int) -> Block:
+    """The block with a finished tree added to its margins."""
+    bins, label, weight, margin = block
+    return bins, label, weight, margin + tree.value[tree.nodes(bins, depth)]
 
 
-def _histograms(rows: DataFrame, finished: list[Tree], tree: Tree, level: int, width: int, depth: int) -> np.ndarray:
+def _histograms(blocks: RDD[Block], tree: Tree, level: int, width: int) -> np.ndarray:
     """Gradient, curvature and rows of the nodes of one level: an array [3, node, feature, bin]."""
-    shape = (2**level, width, BINS)
+    count = 2**level
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, int(np.prod(shape))))
-        for batch in batches:
-            bins = _bins_of(batch, width)
-            label, weight = batch.column("label").to_numpy(), batch.column("weight").to_numpy()
-            p = 1 / (1 + np.exp(-_margins(batch, bins, finished, depth)))
-            node = tree.nodes(bins, level) - 2**level
+    def add_up(mine: Iterator[Block]) -> Iterator[np.ndarray]:
+        sums = np.zeros((3, count, width, BINS))
+        for bins, label, weight, margin in mine:
+            node = tree.nodes(bins, level) - count
             here = node >= 0  # other rows have reached a leaf above
-            stats = [s[here] for s in (weight * (p - label), weight * p * (1 - p), np.ones(len(p)))]
+            if not here.all():
+                bins, label, weight, margin, node = bins[:, here], label[here], weight[here], margin[here], node[here]
+            p = 1 / (1 + np.exp(-margin))
+            stats = weight * (p - label), weight * p * (1 - p), None
             for f in range(width):
-                cell = (node[here] * width + f) * BINS + bins[here, f]
+                cell = node * BINS + bins[f]
                 for total, s in zip(sums, stats):
-                    total += np.bincount(cell, s, total.size)
-        cells = np.flatnonzero(sums[2])
-        yield pa.RecordBatch.from_arrays([pa.array(cells), *(pa.array(s[cells]) for s in sums)], ["cell", "g", "h", "n"])
+                    total[:, f] += np.bincount(cell, s, count * BINS).reshape(count, BINS)
+        yield sums
 
-    partial = rows.mapInArrow(add_up, "cell bigint, g double, h double, n double")
-    total = partial.groupBy("cell").agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n")).toArrow()
-    out = np.zeros((3, int(np.prod(shape))))
-    for i, name in enumerate("ghn"):
-        out[i, total["cell"].to_numpy()] = total[name].to_numpy()
-    return out.reshape(3, *shape)
+    return blocks.mapPartitions(add_up).treeReduce(np.add)
 
 
-def _grow(rows: DataFrame, finished: list[Tree], cuts: list[np.ndarray], params: NewtonParams) -> tuple[Tree, dict[int, dict]]:
+def _grow(blocks: RDD[Block], cuts: list[np.ndarray], params: NewtonParams) -> tuple[Tree, dict[int, dict]]:
     """The next tree, and what is known of each of its nodes."""
     tree, nodes = Tree(params.max_depth), {}
     usable = np.arange(BINS) < np.array([[len(cut)] for cut in cuts])
     score = lambda g, h: g * g / (h + params.l2)
     waiting = {1}  # nodes of this level
     for level in range(max(params.max_depth, 1)):
-        sums = _histograms(rows, finished, tree, level, len(cuts), params.max_depth)
+        sums = _histograms(blocks, tree, level, len(cuts))
         below = set()
         for node in sorted(waiting):
             g, h, n = sums[:, node - 2**level]
@@ -191,17 +177,22 @@ def fit_newton(
     pairs = ", ".join(f"{i}, CAST(`{c}` AS DOUBLE)" for i, c in enumerate(cols))
     found = cut_points_by(rows.selectExpr(f"stack({len(cols)}, {pairs}) AS (feature, value)"), "value", ["feature"], BINS).collect()
     cuts = [np.array(sorted(r.cut for r in found if r.feature == i)) for i in range(len(cols))]  # at most 255 a feature
-    packed = _binned(rows, cols, cuts).checkpoint()
-    trees, waiting, table = [], [], []
+    even = rows.repartition(spark.sparkContext.defaultParallelism)  # every level waits for its slowest task
+    blocks = _packed(even, cols, cuts).checkpoint().rdd.map(lambda row: _block(row, len(cols))).persist(StorageLevel.MEMORY_AND_DISK)
+    earlier, trees, table = None, [], []
     for number in range(1, params.n_estimators + 1 if found else 1):
-        tree, nodes = _grow(packed, waiting, cuts, params)
+        tree, nodes = _grow(blocks, cuts, params)
         trees.append(tree)
-        waiting.append(tree)
+        if earlier:
+            earlier.unpersist()  # the new margins are stored by now
+        earlier, blocks = blocks, blocks.map(lambda block, tree=tree: _advanced(block, tree, params.max_depth)).persist(StorageLevel.MEMORY_AND_DISK)
+        if number % params.rounds_per_checkpoint == 0:
+            blocks.checkpoint()
         for node, known in sorted(nodes.items()):
             f = int(tree.feature[node])
             split = (cols[f], float(cuts[f][tree.bin[node]]), float(known["gain"]), None) if f >= 0 else (None, None, None, float(tree.value[node]))
             table.append((number, node, int(known["n"]), float(known["h"]), *split))
-        if len(waiting) == params.rounds_per_checkpoint:
-            packed, waiting = _advanced(packed, waiting, len(cols), params.max_depth), []
+    for stored in filter(None, [earlier, blocks]):
+        stored.unpersist()
     model = PipelineModel(stages=[SQLTransformer(statement=_scoring_statement(trees, cuts, cols, params.max_depth))])
     return model, spark.createDataFrame(table, NODES)

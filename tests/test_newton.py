@@ -4,11 +4,13 @@ import math
 
 import pytest
 from frames import data_dir
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from churnlens.operators.evaluation import cut_points_by
 from churnlens.operators.newton import NewtonParams, fit_newton
-from churnlens.plans.training import second_order_boosted_trees
+from churnlens.plans.training import record_run, second_order_boosted_trees
 from churnlens.session import work_dir
 from churnlens.sources.models import load_model, load_run_model, read_runs, save_model
 
@@ -98,3 +100,16 @@ def test_job_stores_model_and_run(spark, tmp_path):
     run = read_runs(spark, f"{tmp_path}/runs").first()
     assert run.params["n_estimators"] == 3 and 0.5 < run.metrics["auc_on_test_set"] <= 1
     assert len(load_run_model(spark, f"{tmp_path}/runs").stages) == 1
+
+
+def test_a_run_record_scores_each_row_once(spark, tmp_path):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def slow_score(value):
+        scored.add(1)
+        return value
+
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")])
+    _, auc = record_run(spark, str(tmp_path), "once", model, some_rows(spark, 200), {}, score=slow_score("b"))
+    assert 0.5 < auc <= 1 and scored.value == 200
