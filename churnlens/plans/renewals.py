@@ -23,8 +23,11 @@ GRACE_DAYS = 30
 
 def calendar_date(number: str) -> Column:
     """A yyyymmdd number as a date, NULL if there is no such day."""
-    text = F.col(number).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    n = F.col(number)
+    year, month, day = (F.floor(part).cast("int") for part in (n / 10000, n / 100 % 100, n % 100))
+    first = F.when(n.between(10000000, 99999999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    date = F.date_add(first, day - 1)  # plain arithmetic is faster than a date pattern
+    return F.when(F.month(date) == month, date)
 
 
 def month_number(day: Column) -> Column:
@@ -104,24 +107,23 @@ def label_recomputation_check(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _totals_by_month(payments: DataFrame, logs: DataFrame) -> DataFrame:
-    """Per subscriber and month: payment and listening totals, expiries, renewals, and whether a membership ends in it."""
+def _dated(payments: DataFrame) -> DataFrame:
+    """Payments with a date, and the days ``paid`` and ``expires``."""
+    days = calendar_date("transaction_date").alias("paid"), calendar_date("membership_expire_date").alias("expires")
+    return payments.select("*", *days).filter("paid is not null")
+
+
+def _totals_by_month(dated: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per subscriber and month: payment and listening totals, the last expiry, and whether a membership ends in it."""
     paid, expires = F.col("paid"), F.col("expires")
-    dated = payments.select(
-        "*", calendar_date("transaction_date").alias("paid"), calendar_date("membership_expire_date").alias("expires")
-    ).filter(paid.isNotNull())
-    facts = dated.select(
-        "msno", month_number(paid).alias("month"), "expires", F.lit(1).alias("payment"), "payment_plan_days", "actual_amount_paid",
-        F.when(not_cancelled() & expires.isNotNull(), F.struct("paid", "expires")).alias("renewal"),
-    )
-    endings = dated.filter(expires.isNotNull()).select("msno", month_number(expires).alias("month"), F.lit(True).alias("ends")).distinct()
+    facts = dated.select("msno", month_number(paid).alias("month"), "expires", F.lit(1).alias("payment"), "payment_plan_days", "actual_amount_paid")
+    endings = dated.filter(expires.isNotNull()).select("msno", month_number(expires).alias("month"), F.lit(True).alias("ends"))
     listened = logs.select("*", calendar_date("date").alias("day")).filter("day is not null").select(
         "msno", month_number(F.col("day")).alias("month"), "num_100", "num_985", "total_secs", "num_unq", F.lit(1).alias("listened")
     )
     rows = facts.unionByName(endings, allowMissingColumns=True).unionByName(listened, allowMissingColumns=True)
     return rows.groupBy("msno", "month").agg(
         F.max("expires").alias("expires"),
-        F.collect_set("renewal").alias("renewals"),
         F.bool_or("ends").alias("ends"),
         F.sum("payment").alias("transaction_count"),
         F.sum("payment_plan_days").alias("total_plan_days"),
@@ -134,6 +136,18 @@ def _totals_by_month(payments: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def _with_last_renewal(ended: DataFrame, dated: DataFrame) -> DataFrame:
+    """Memberships with the latest expiry (``renewed_to``) that was paid for until 30 days after their ``end``.
+
+    Renewals are added up per day and put in line with the memberships, so a
+    window of plain numbers finds it and no subscriber's payments are gathered.
+    """
+    paid = dated.filter(not_cancelled() & F.col("expires").isNotNull()).groupBy("msno", F.col("paid").alias("day")).agg(F.max("expires").alias("renewal"))
+    line = ended.withColumn("day", F.date_add("end", GRACE_DAYS)).unionByName(paid, allowMissingColumns=True)
+    until = Window.partitionBy("msno").orderBy("day")
+    return line.withColumn("renewed_to", F.max("renewal").over(until)).filter("end is not null").drop("day", "renewal")
+
+
 def monthly_training_rows(members: DataFrame, payments: DataFrame, logs: DataFrame) -> DataFrame:
     """One training row per month and membership that ends in it, from what was known before the month.
 
@@ -144,16 +158,14 @@ def monthly_training_rows(members: DataFrame, payments: DataFrame, logs: DataFra
     months = Window.partitionBy("msno").orderBy("month")
     known = months.rangeBetween(Window.unboundedPreceding, -1)
     totals = [*PAYMENT_COLUMNS, *USAGE_COLUMNS]
-    # 30 days after an expiry reach at most two months further.
-    renewals = F.flatten(F.collect_list("renewals").over(months.rangeBetween(0, 2)))
-    seen = _totals_by_month(payments, logs).select(
-        "msno", "month", "ends", F.max("expires").over(known).alias("end"), renewals.alias("renewals"),
-        *(F.sum(c).over(known).alias(c) for c in totals),
+    dated = _dated(payments)
+    seen = _totals_by_month(dated, logs).select(
+        "msno", "month", "ends", F.max("expires").over(known).alias("end"), *(F.sum(c).over(known).alias(c) for c in totals)
     )
     end = F.col("end")
     kept = seen.filter(F.col("ends") & (month_number(end) == F.col("month")) & (end <= F.date_sub(newest, GRACE_DAYS)))
-    renewed = F.exists("renewals", lambda r: (r["expires"] > end) & (r["paid"] <= F.date_add(end, GRACE_DAYS)))
-    labelled = kept.select(
+    renewed = F.col("renewed_to") > end  # payments of earlier months reach no further than the end
+    labelled = _with_last_renewal(kept, dated).select(
         yyyymm(F.col("month")).alias("month"), "msno", F.date_format(end, "yyyyMMdd").cast("int").alias("expires"),
         F.when(renewed, 0).otherwise(1).alias("is_churn"), *totals,
     )

@@ -120,3 +120,10 @@ def test_served_accuracy(spark, tables):
             counts[{(1, 1): 2, (1, 0): 3, (0, 1): 4, (0, 0): 5}[a.churn_prediction, min(known)]] += 1
     got = {r[0]: list(r[1:7]) for r in serving.served_prediction_accuracy(spark, base).collect()}
     assert got == want
+
+
+def test_training_rows_gather_no_payments(spark):
+    """Lists of payments per subscriber would make Spark sort all rows of the month totals."""
+    s = read_sources(spark, data_dir("sf0.001"), ["members", "payment_transactions", "user_logs"])
+    rows = renewals.monthly_training_rows(s["members"], s["payment_transactions"], s["user_logs"])
+    assert "collect_" not in rows._jdf.queryExecution().optimizedPlan().toString()
